@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from shelfcast.operators import clean as clean_ops
 from shelfcast.operators.ranking import line_counts, top_products_per_store as rank_products
 from shelfcast.operators.ranking import top_stores as rank_stores
-from shelfcast.plans import cleaning, merge
+from shelfcast.operators import profile
+from shelfcast.operators import quality as quality_ops
+from shelfcast.plans import cleaning, merge, quality, scaling
+from shelfcast.plans import sanitize as sanitize_plan
 from shelfcast.session import run_dir
 from shelfcast.sources import planogram
 from shelfcast.sources.sinks import read_back, write_lines, write_parquet
@@ -124,3 +127,109 @@ def merged_sales_chosen_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaning.cleaned(_raw(spark, data_dir))
     return merge.write_merged_sales(spark, clean, run_dir(spark, "merged_sales_chosen_stores"), None, 200,
                                     store_list=tables.chosen_stores)
+
+
+# ---- sanitized model input and its profile -------------------------------------------
+
+def _merged(spark: SparkSession, data_dir: str, job: str, all_stores: bool = False) -> DataFrame:
+    clean = cleaning.cleaned(_raw(spark, data_dir))
+    limits = (None, None) if all_stores else (2, 200)
+    return merge.write_merged_sales(spark, clean, run_dir(spark, job), *limits, audit=not all_stores)
+
+
+def _sanitized(spark: SparkSession, data_dir: str, job: str, all_stores: bool = False,
+               with_profile: bool = False) -> DataFrame:
+    merged = _merged(spark, data_dir, job, all_stores)
+    return sanitize_plan.write_sanitized(spark, merged, run_dir(spark, job), with_profile)
+
+
+def sanitized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input from merged sales, written with its profile outputs."""
+    return _sanitized(spark, data_dir, "sanitized_sales", with_profile=True)
+
+
+def sanitized_sales_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input for every store and product."""
+    return _sanitized(spark, data_dir, "sanitized_sales_all", all_stores=True)
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.null_counts(_sanitized(spark, data_dir, "null_counts"))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_profile(_sanitized(spark, data_dir, "column_profile"))
+
+
+def describe_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe(_sanitized(spark, data_dir, "describe_stats"))
+
+
+def describe_stats_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe(_sanitized(spark, data_dir, "describe_stats_all_stores", all_stores=True))
+
+
+def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe(_sanitized(spark, data_dir, "describe_approx"), profile.APPROX_COLUMNS, approx=True)
+
+
+def sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.histogram(spark, _sanitized(spark, data_dir, "sales_histogram"))
+
+
+def sales_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.density(spark, _sanitized(spark, data_dir, "sales_density"))
+
+
+# ---- scaled sales -----------------------------------------------------------------------
+
+def _clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.cleaned(_raw(spark, data_dir)).sales
+
+
+def standardized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min-max scaled units and value within product and 30-day period."""
+    return scaling.write_scaled(spark, _clean_sales(spark, data_dir), run_dir(spark, "standardized_sales"), 30)
+
+
+def standardized_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min-max scaled units and value within product and day."""
+    return scaling.write_scaled(spark, _clean_sales(spark, data_dir), run_dir(spark, "standardized_daily"), 1)
+
+
+def scale_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scored units and value within product and 30-day period."""
+    return scaling.write_scaled(spark, _clean_sales(spark, data_dir), run_dir(spark, "scale_zscore"), 30,
+                                "zscore", "sales_zscore")
+
+
+# ---- data quality -------------------------------------------------------------------------
+
+def unmatched_promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaning.cleaned(_raw(spark, data_dir))
+    return quality_ops.unmatched_promotion_sales(clean.sales, clean.promotions)
+
+
+def promotion_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaning.cleaned(_raw(spark, data_dir))
+    return quality_ops.promotion_date_mismatch(clean.sales, clean.promotions)
+
+
+def enrichment_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaning.cleaned(_raw(spark, data_dir))
+    return quality_ops.enrichment_key_duplicates(clean.products, clean.planogram, clean.out_of_stock,
+                                                 clean.promotions)
+
+
+def out_of_stock_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaning.cleaned(_raw(spark, data_dir))
+    return quality_ops.out_of_stock_without_sales(clean.out_of_stock, clean.sales)
+
+
+def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows per store at each stage of the merged-sales build."""
+    raw = _raw(spark, data_dir)
+    clean = cleaning.cleaned(raw)
+    merged, selection = merge.merged_sales(clean, 2, 200)
+    table = read_back(spark, write_parquet(merged, f"{run_dir(spark, 'row_count_audit')}/merged_sales"))
+    return quality.row_count_audit(raw.sales, clean.sales, selection.products, table)

@@ -100,7 +100,7 @@ def write_merged_sales(spark: SparkSession, clean: CleanFeeds, out_dir: str, n_s
 
 
 # Reference SQL (DuckDB, over the raw tables) for the selection and the merged output.
-_MERGED_SELECT = """
+MERGED_SELECT_SQL = """
 SELECT s.StoreNo, s.IDX, s.DateNo, s.Sales, s.SalesValue, s.ID, p.Brand, p.DIV2, pl.stock_price_net,
        CAST(CASE WHEN o.StoreNo IS NULL THEN 0 ELSE 1 END AS INTEGER) AS OOS,
        CAST(CASE WHEN s.ID IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS promo,
@@ -130,8 +130,8 @@ selected AS (
   WHERE s.StoreNo IN (SELECT StoreNo FROM top_stores)
     AND (s.StoreNo, s.IDX) IN (SELECT (StoreNo, IDX) FROM top_products))"""
 
-MERGED_SALES_SQL = f"WITH {SELECTION_SQL}{_MERGED_SELECT}"
-MERGED_SALES_ALL_SQL = f"WITH {CLEANED_FEEDS_SQL},\nselected AS (SELECT * FROM clean_sales){_MERGED_SELECT}"
+MERGED_SALES_SQL = f"WITH {SELECTION_SQL}{MERGED_SELECT_SQL}"
+MERGED_SALES_ALL_SQL = f"WITH {CLEANED_FEEDS_SQL},\nselected AS (SELECT * FROM clean_sales){MERGED_SELECT_SQL}"
 MERGED_SALES_CHOSEN_STORES_SQL = f"""WITH {CLEANED_FEEDS_SQL},
 chosen_sales AS (
   SELECT * FROM clean_sales WHERE StoreNo IN (SELECT StoreNo FROM chosen_stores WHERE StoreNo IS NOT NULL)),
@@ -140,6 +140,6 @@ product_rank AS (
   FROM chosen_sales GROUP BY StoreNo, IDX),
 selected AS (
   SELECT s.* FROM chosen_sales s
-  WHERE (s.StoreNo, s.IDX) IN (SELECT (StoreNo, IDX) FROM product_rank WHERE rank <= 200)){_MERGED_SELECT}"""
+  WHERE (s.StoreNo, s.IDX) IN (SELECT (StoreNo, IDX) FROM product_rank WHERE rank <= 200)){MERGED_SELECT_SQL}"""
 TOP_STORES_SQL = f"WITH {SELECTION_SQL}\nSELECT StoreNo, rows, rank FROM top_stores"
 TOP_PRODUCTS_PER_STORE_SQL = f"WITH {SELECTION_SQL}\nSELECT StoreNo, IDX, rows, rank FROM top_products"

@@ -39,6 +39,8 @@ def _norm(v, digits: int):
         if v == 0:
             return 0.0
         mag = math.floor(math.log10(abs(v)))
+        if abs(v) < 1e-9:
+            return 0.0
         return round(v, digits - 1 - mag) + 0.0
     if isinstance(v, dt.datetime):
         return v
