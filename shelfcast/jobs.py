@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast.operators import clean as clean_ops
 from shelfcast.operators.ranking import line_counts, top_products_per_store as rank_products
 from shelfcast.operators.ranking import top_stores as rank_stores
+from shelfcast.operators import features as features_ops
+from shelfcast.operators import metrics as metrics_ops
 from shelfcast.operators import profile
+from shelfcast.operators import split as split_ops
 from shelfcast.operators import quality as quality_ops
-from shelfcast.plans import cleaning, merge, quality, scaling
+from shelfcast.plans import cleaning, forecast, merge, quality, scaling
 from shelfcast.plans import sanitize as sanitize_plan
 from shelfcast.session import run_dir
 from shelfcast.sources import planogram
@@ -233,3 +236,67 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     merged, selection = merge.merged_sales(clean, 2, 200)
     table = read_back(spark, write_parquet(merged, f"{run_dir(spark, 'row_count_audit')}/merged_sales"))
     return quality.row_count_audit(raw.sales, clean.sales, selection.products, table)
+
+
+# ---- features, split and forecast -------------------------------------------------------
+
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer code dictionaries of store, brand, category and product."""
+    return features_ops.category_codes(_sanitized(spark, data_dir, "category_codes"))
+
+
+def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's feature rows from sanitized sales."""
+    return features_ops.prepare_features(_sanitized(spark, data_dir, "prepare_features"))
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chronological 80/20 cut of sanitized sales."""
+    return split_ops.time_split(_sanitized(spark, data_dir, "time_split")).summary(spark)
+
+
+def _forecast(spark: SparkSession, data_dir: str, job: str, exclude: tuple[str, ...] = (),
+              all_stores: bool = False) -> forecast.Forecast:
+    sanitized = _sanitized(spark, data_dir, job, all_stores=all_stores)
+    return forecast.run_forecast(spark, sanitized, run_dir(spark, job), exclude)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored test rows of the demand model (report and chart rows written beside them)."""
+    return _forecast(spark, data_dir, "demand_forecast").predictions
+
+
+def forecast_without_leak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand model without the same-row sales value as a feature."""
+    return _forecast(spark, data_dir, "forecast_without_leak", exclude=("SalesValue",)).predictions
+
+
+def demand_forecast_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One demand model over every store and product."""
+    return _forecast(spark, data_dir, "demand_forecast_all_stores", all_stores=True).predictions
+
+
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 earliest test rows with actual and predicted units."""
+    return forecast.actual_vs_predicted(_forecast(spark, data_dir, "actual_vs_predicted").predictions)
+
+
+def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the demand model on the training split and keep it in the model store; describe it."""
+    out = run_dir(spark, "train_model")
+    rows, names = forecast.prepared(_sanitized(spark, data_dir, "train_model"))
+    rows = read_back(spark, write_parquet(rows, f"{out}/features"))
+    split = split_ops.time_split(rows)
+    model, path = forecast.fit_model(spark, split.train, names, split.train_rows)
+    return spark.createDataFrame(
+        [(path, model.getNumTrees, int(model.getOrDefault("maxDepth")), model.totalNumNodes,
+          names, split.train_rows, split.cutoff)],
+        "model_path string, trees int, max_depth int, nodes int, features array<string>, "
+        "train_rows bigint, cutoff date")
+
+
+def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product mean forecast scored on the chronological test split."""
+    rows = features_ops.prepare_features(_sanitized(spark, data_dir, "mean_baseline_metrics"))
+    split = split_ops.time_split(rows)
+    return metrics_ops.error_metrics(forecast.mean_baseline(split))
