@@ -17,7 +17,7 @@ from shelfcast.operators import metrics as metrics_ops
 from shelfcast.operators import profile
 from shelfcast.operators import split as split_ops
 from shelfcast.operators import quality as quality_ops
-from shelfcast.plans import cleaning, forecast, merge, quality, scaling
+from shelfcast.plans import cleaning, forecast, merge, quality, resume, scaling
 from shelfcast.plans import sanitize as sanitize_plan
 from shelfcast.session import run_dir
 from shelfcast.sources import planogram
@@ -300,3 +300,26 @@ def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = features_ops.prepare_features(_sanitized(spark, data_dir, "mean_baseline_metrics"))
     split = split_ops.time_split(rows)
     return metrics_ops.error_metrics(forecast.mean_baseline(split))
+
+
+# ---- resumable, streaming and end-to-end builds -------------------------------------------
+
+def merged_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged sales built store by store with recorded progress (a fresh build)."""
+    clean = cleaning.cleaned(_raw(spark, data_dir))
+    return resume.write_merged_by_store(spark, clean, run_dir(spark, "merged_sales_resume"), resume=False)
+
+
+def raw_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from the raw tables to scored forecasts, writing every stage's tables."""
+    out = run_dir(spark, "raw_to_forecast")
+    tables = Tables(spark, data_dir)
+    feed = tables.planogram_feed
+    write_parquet(planogram.planogram_quarantine(feed), f"{out}/planogram_quarantine")
+    prices = read_back(spark, write_parquet(planogram.planogram_rows(feed), f"{out}/planogram"))
+    raw = cleaning.RawFeeds(sales=tables.store_sales, products=tables.products, out_of_stock=tables.out_of_stock,
+                            prices=prices, promotions=tables.promotions, chosen_products=tables.chosen_products)
+    clean, _ = cleaning.write_clean_feeds(spark, raw, out)
+    merged = merge.write_merged_sales(spark, clean, out, 2, 200)
+    sanitized = sanitize_plan.write_sanitized(spark, merged, out, with_profile=True)
+    return forecast.run_forecast(spark, sanitized, out).predictions

@@ -32,12 +32,16 @@ class RawFeeds:
     promotions: DataFrame
     chosen_products: DataFrame
 
+    def __post_init__(self):
+        # Stock-out feeds may name the day 'dateno'; the flag's name does not matter.
+        self.out_of_stock = canonical_names(self.out_of_stock, {"dateno": "DateNo"})
+
     @classmethod
     def from_tables(cls, tables) -> "RawFeeds":
         return cls(
             sales=tables.store_sales,
             products=tables.products,
-            out_of_stock=canonical_names(tables.out_of_stock, {"dateno": "DateNo"}),
+            out_of_stock=tables.out_of_stock,
             prices=planogram_rows(tables.planogram_feed),
             promotions=tables.promotions,
             chosen_products=tables.chosen_products,
