@@ -1,8 +1,10 @@
 """Cleaning of the five feeds, with one reject output per feed and a count report.
 
 Each feed is one scan -> required-value test -> allow-list semi-join -> write
-plan; its rejects are a second narrow plan over the same scan. Counts are taken
-from the written tables, so they stay exact when tasks are retried.
+plan; its rejects are a second narrow plan over the same scan. Counts come from
+Spark aggregations (input rows and rejects in one pass over the input, kept rows
+from the written table), never from task-side counters, so they stay exact when
+tasks are retried.
 """
 
 from __future__ import annotations
@@ -107,10 +109,13 @@ def write_clean_feeds(spark: SparkSession, raw: RawFeeds, out_dir: str,
     report = []
     for feed in feeds:
         kept_path = write_parquet(getattr(plans, feed), f"{out_dir}/clean/{feed}")
-        reject_path = write_parquet(reject_plans[feed], f"{out_dir}/rejects/{feed}")
+        write_parquet(reject_plans[feed], f"{out_dir}/rejects/{feed}")
         written[feed] = read_back(spark, kept_path)
-        rows_in = sources[feed].count()
-        rejected = read_back(spark, reject_path).count()
+        # Input rows and rejects from one pass over the input; kept rows from the written table.
+        source = sources[feed]
+        counts = source.agg(F.count(F.lit(1)).alias("rows_in"),
+                            F.count_if(clean.any_missing(source, required_columns(feed))).alias("rejected")).first()
+        rows_in, rejected = int(counts["rows_in"]), int(counts["rejected"])
         kept = written[feed].count()
         report.append((feed, rows_in, rejected, rows_in - rejected - kept, kept))
     report_df = spark.createDataFrame(
