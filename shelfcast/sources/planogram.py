@@ -74,15 +74,20 @@ def planogram_rows(feed: DataFrame) -> DataFrame:
     """
     lines = _classified(feed).where(~F.col("_header") & ~F.col("_blank")
                                     & F.col("_parts").between(3, 5))
-    fields = F.split(F.col("_repaired"), ";", -1)
+    split = lines.select("line_no", F.split(F.col("_repaired"), ";", -1).alias("_fields"))
+    fields = F.col("_fields")
     price_text = F.translate(F.get(fields, 3), ",", ".")
-    return lines.select(
-        "line_no",
+    typed = F.struct(
+        F.col("line_no"),
         parse_raw_date(F.get(fields, 0)).alias("source_stock_date"),
         parse_whole(F.get(fields, 1)).alias("location_id"),
         parse_whole(F.get(fields, 2)).alias("product_id"),
         parse_decimal(price_text).alias("stock_price_net"),
     )
+    # The typed fields come out of a generator: the optimizer keeps later filters and
+    # join keys on them above it instead of copying the parsing into each of them,
+    # so every line is parsed once.
+    return split.select(F.inline(F.array(typed)))
 
 
 def planogram_quarantine(feed: DataFrame) -> DataFrame:
