@@ -103,6 +103,18 @@ def adaptive_limits(counts: DataFrame, min_docs: int = 200, spread: float = 6.0)
     return joined.select("lang", "source", best.alias("most"))
 
 
+def passes(most: str) -> Column:
+    """Whether the base rules hold and no measure is above its limit in the struct ``most``."""
+    within = functools.reduce(lambda a, b: a & b, [F.expr(m) <= F.col(most)[name] for name, (m, _) in MEASURES.items()])
+    return F.when(base_failed(), False).otherwise(within)
+
+
+def with_limits(counts: DataFrame, lang: Column, source: Column, limits: DataFrame) -> DataFrame:
+    """``counts`` with the limits of their language and source as ``most``; null is a value of its own."""
+    limits = limits.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), "most")
+    return counts.join(limits, lang.eqNullSafe(F.col("limit_lang")) & source.eqNullSafe(F.col("limit_source")), "left")
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Per row of ``docs``: ``id_col``, the counts of its text, ``base_failed`` and ``kept``.
@@ -113,14 +125,25 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"),
                         F.col(text_col).alias("text"))
-    counts = count_text(named, F.col("text")).select("row.id", "row.lang", "row.source", *COUNTS)
-    counts = written(counts.withColumn("base_failed", base_failed()), "quality_counts")
-    limits = adaptive_limits(counts.where("NOT base_failed")).select(F.col("lang").alias("l"), F.col("source").alias("s"), "most")
-    limits = written(limits, "quality_limits")
-    joined = counts.join(limits, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
-    passed = functools.reduce(lambda a, b: a & b, [F.expr(m) <= F.col("most")[name] for name, (m, _) in MEASURES.items()])
-    kept = F.when(F.col("base_failed"), False).otherwise(passed)
-    return joined.select(F.col("id").alias(id_col), *COUNTS, "base_failed", kept.alias("kept"))
+    counts = written(count_text(named, F.col("text")).select("row.id", "row.lang", "row.source", *COUNTS), "quality_counts")
+    limits = written(adaptive_limits(counts.where(~base_failed())), "quality_limits")
+    return with_limits(counts, F.col("lang"), F.col("source"), limits).select(
+        F.col("id").alias(id_col), *COUNTS, base_failed().alias("base_failed"), passes("most").alias("kept"))
+
+
+def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns.
+
+    The texts are counted twice, for the limits and for the verdicts, and never shuffled.
+    """
+    def counts() -> DataFrame:
+        return count_text(docs, F.col(text_col)).select("row", *COUNTS)
+
+    lang, source = F.col("row")[lang_col], F.col("row")[source_col]
+    good = counts().where(~base_failed()).select(lang.alias("lang"), source.alias("source"), *COUNTS)
+    limits = written(adaptive_limits(good), "quality_limits")
+    kept = with_limits(counts(), lang, source, limits).where(passes("most"))
+    return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
