@@ -66,7 +66,9 @@ def count_text(docs: DataFrame, text: Column) -> DataFrame:
     covered = F.aggregate(
         F.transform("starts", lambda x, i: F.least(F.coalesce(F.get("starts", i + 1) - x, F.lit(WINDOW)), F.lit(WINDOW))),
         F.lit(0).cast("long"), lambda total, x: total + x)
-    return df.select(*others, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    counted = F.struct(*others, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    # Spark doesn't move later filters below a generator, where it would repeat all of this for each count.
+    return df.select(F.inline(F.array(counted)))
 
 
 def base_failed() -> Column:
