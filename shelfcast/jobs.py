@@ -287,7 +287,7 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, names = forecast.prepared(_sanitized(spark, data_dir, "train_model"))
     rows = read_back(spark, write_parquet(rows, f"{out}/features"))
     split = split_ops.time_split(rows)
-    model, path = forecast.fit_model(spark, split.train, names, split.train_rows)
+    model, path = forecast.fit_model(spark, split.train, names)
     return spark.createDataFrame(
         [(path, model.getNumTrees, int(model.getOrDefault("maxDepth")), model.totalNumNodes,
           names, split.train_rows, split.cutoff)],

@@ -21,9 +21,6 @@ from shelfcast.operators.ranking import line_counts, top_products_per_store, top
 from shelfcast.plans.cleaning import CLEANED_FEEDS_SQL, CleanFeeds
 from shelfcast.sources.sinks import read_back, write_parquet
 
-# Largest number of selected (store, product) pairs that is broadcast to every task.
-MAX_BROADCAST_PAIRS = 2_000_000
-
 
 @dataclass
 class Selection:
@@ -56,8 +53,6 @@ def select_sales(sales: DataFrame, n_stores: int | None = 2, n_products: int | N
         return Selection(sales, counts, ranked_stores, None)
     products = top_products_per_store(counts, n_products)
     pairs = products.select("StoreNo", "IDX")
-    if n_stores is not None and store_list is None and n_stores * n_products <= MAX_BROADCAST_PAIRS:
-        pairs = F.broadcast(pairs)
     selected = sales.join(pairs, ["StoreNo", "IDX"], "left_semi")
     return Selection(selected, counts, ranked_stores, products)
 

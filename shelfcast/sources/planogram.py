@@ -62,21 +62,20 @@ def _classified(feed: DataFrame) -> DataFrame:
         line.contains(HEADER_MARKER).alias("_header"),
         (_stripped(line) == "").alias("_blank"),
         F.size(parts).cast("int").alias("_parts"),
-        repaired_line(line).alias("_repaired"),
+        parts.alias("_fields"),
     )
 
 
 def planogram_rows(feed: DataFrame) -> DataFrame:
     """Typed price rows: one per data line with three to five parts, repeats kept.
 
-    Fields are read from the repaired line: day, store and product, then the price
-    with its decimal comma read as a point. Unreadable values are null.
+    The fields lie between commas: day, store and product, then the price, whose
+    decimals are a field of their own. Unreadable values are null.
     """
     lines = _classified(feed).where(~F.col("_header") & ~F.col("_blank")
                                     & F.col("_parts").between(3, 5))
-    split = lines.select("line_no", F.split(F.col("_repaired"), ";", -1).alias("_fields"))
     fields = F.col("_fields")
-    price_text = F.translate(F.get(fields, 3), ",", ".")
+    price_text = F.when(F.col("_parts") == 5, F.concat_ws(".", F.get(fields, 3), F.get(fields, 4))).otherwise(F.get(fields, 3))
     typed = F.struct(
         F.col("line_no"),
         parse_raw_date(F.get(fields, 0)).alias("source_stock_date"),
@@ -87,7 +86,7 @@ def planogram_rows(feed: DataFrame) -> DataFrame:
     # The typed fields come out of a generator: the optimizer keeps later filters and
     # join keys on them above it instead of copying the parsing into each of them,
     # so every line is parsed once.
-    return split.select(F.inline(F.array(typed)))
+    return lines.select(F.inline(F.array(typed)))
 
 
 def planogram_quarantine(feed: DataFrame) -> DataFrame:
