@@ -113,21 +113,28 @@ def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged sales for the 2 busiest stores and their 200 most frequent products."""
-    clean = cleaning.cleaned(_raw(spark, data_dir))
+    clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
     return merge.write_merged_sales(spark, clean, run_dir(spark, "merged_sales"), 2, 200)
 
 
 def merged_sales_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged sales for every store and product."""
-    clean = cleaning.cleaned(_raw(spark, data_dir))
+    clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
     return merge.write_merged_sales(spark, clean, run_dir(spark, "merged_sales_all"), None, None,
                                     audit=False)
 
 
+def merged_sales_with_limits(spark: SparkSession, data_dir: str, n_stores: int | None = 10,
+                             n_products: int | None = None) -> DataFrame:
+    """Merged sales for as many of the busiest stores and their products as asked for (``None``: all)."""
+    clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
+    return merge.write_merged_sales(spark, clean, run_dir(spark, "merged_sales_with_limits"), n_stores, n_products)
+
+
 def merged_sales_chosen_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged sales for the stores on the chosen-store list and their 200 most frequent products."""
     tables = Tables(spark, data_dir)
-    clean = cleaning.cleaned(_raw(spark, data_dir))
+    clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
     return merge.write_merged_sales(spark, clean, run_dir(spark, "merged_sales_chosen_stores"), None, 200,
                                     store_list=tables.chosen_stores)
 
@@ -135,7 +142,7 @@ def merged_sales_chosen_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- sanitized model input and its profile -------------------------------------------
 
 def _merged(spark: SparkSession, data_dir: str, job: str, all_stores: bool = False) -> DataFrame:
-    clean = cleaning.cleaned(_raw(spark, data_dir))
+    clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
     limits = (None, None) if all_stores else (2, 200)
     return merge.write_merged_sales(spark, clean, run_dir(spark, job), *limits, audit=not all_stores)
 
@@ -229,10 +236,16 @@ def out_of_stock_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_ops.out_of_stock_without_sales(clean.out_of_stock, clean.sales)
 
 
+def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sales per store and day that found a price, since prices are not carried forward."""
+    clean = cleaning.cleaned(_raw(spark, data_dir))
+    return quality_ops.price_coverage(clean.sales, clean.planogram)
+
+
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows per store at each stage of the merged-sales build."""
     raw = _raw(spark, data_dir)
-    clean = cleaning.cleaned(raw)
+    clean = cleaning.cleaned(raw, unused_promotions=True)
     merged, selection = merge.merged_sales(clean, 2, 200)
     table = read_back(spark, write_parquet(merged, f"{run_dir(spark, 'row_count_audit')}/merged_sales"))
     return quality.row_count_audit(raw.sales, clean.sales, selection.products, table)
@@ -276,6 +289,13 @@ def demand_forecast_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(spark, data_dir, "demand_forecast_all_stores", all_stores=True).predictions
 
 
+def forecast_by_store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-store model's errors per store on the later days, to show where it is weak."""
+    scored = demand_forecast_all_stores(spark, data_dir)
+    return metrics_ops.error_metrics(scored, "Sales", by=("StoreNo",)).select(
+        "StoreNo", "test_rows", "zero_targets", "rmse", "mape")
+
+
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 earliest test rows with actual and predicted units."""
     return forecast.actual_vs_predicted(_forecast(spark, data_dir, "actual_vs_predicted").predictions)
@@ -304,10 +324,22 @@ def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- resumable, streaming and end-to-end builds -------------------------------------------
 
-def merged_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged sales built store by store with recorded progress (a fresh build)."""
-    clean = cleaning.cleaned(_raw(spark, data_dir))
-    return resume.write_merged_by_store(spark, clean, run_dir(spark, "merged_sales_resume"), resume=False)
+def merged_sales_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        restart: bool = True) -> DataFrame:
+    """Merged sales built store by store with recorded progress.
+
+    To be able to restart a stopped build, name its ``out_dir``; finished stores are then
+    kept, unless ``restart`` is false, which begins a fresh build there.
+    """
+    clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
+    return resume.write_merged_by_store(spark, clean, out_dir or run_dir(spark, "merged_sales_resume"), resume=restart)
+
+
+def merged_sales_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops the all-store merge halfway, restarts it, and compares each store with an uninterrupted build."""
+    out = run_dir(spark, "merged_sales_resume_after_stop")
+    clean, _ = cleaning.write_clean_feeds(spark, _raw(spark, data_dir), out)
+    return resume.stop_and_resume(spark, clean, out)
 
 
 def raw_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,8 @@ def clean_planogram(prices: DataFrame, chosen: DataFrame) -> DataFrame:
     return kept.select(*PLANOGRAM_REQUIRED)
 
 
-def clean_promotions(promotions: DataFrame, chosen: DataFrame, raw_sales: DataFrame) -> DataFrame:
-    """Complete promotion lines for allowed products that at least one raw sales line uses."""
+def clean_promotions(promotions: DataFrame, chosen: DataFrame, raw_sales: DataFrame | None) -> DataFrame:
+    """Complete promotion lines for allowed products that at least one raw sales line uses (``None``: used or not)."""
     kept = keep_chosen(drop_missing(promotions, PROMOTIONS_REQUIRED), chosen, "IDX")
-    return parse_dates(keep_used_promotions(kept, raw_sales), ("DateStart", "DateEnd"))
+    used = kept if raw_sales is None else keep_used_promotions(kept, raw_sales)
+    return parse_dates(used, ("DateStart", "DateEnd"))

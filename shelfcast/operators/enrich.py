@@ -65,8 +65,8 @@ def flag_out_of_stock(sales: DataFrame, out_of_stock: DataFrame) -> DataFrame:
 def join_promotions(sales: DataFrame, promotions: DataFrame | None) -> DataFrame:
     """promo = 1 when the line has an ID; promotion columns from every line with that ID.
 
-    Lines without an ID (most of them) skip the join: they would all hash to one
-    partition, so they are passed around it and get null promotion columns.
+    Lines without an ID (most of them) match nothing, but would all hash to one partition,
+    so a second key spreads them. It is 0 for every line with an ID.
     """
     nulls = {c: F.lit(None).cast(t) for c, t in PROMOTION_COLUMNS.items()}
     if "ID" not in sales.columns:
@@ -74,10 +74,10 @@ def join_promotions(sales: DataFrame, promotions: DataFrame | None) -> DataFrame
             "promo", F.lit(0)).withColumns(nulls)
     if promotions is None:
         return sales.withColumn("promo", F.col("ID").isNotNull().cast("int")).withColumns(nulls)
-    lines = promotions.select("ID", *PROMOTION_COLUMNS)
-    promoted = sales.where(F.col("ID").isNotNull()).join(lines, "ID", "left")
-    plain = sales.where(F.col("ID").isNull()).withColumns(nulls)
-    return (promoted.unionByName(plain)
+    # The remainder by 1 is 0, but no constant: Spark would take a constant out of the join keys.
+    lines = promotions.select("ID", F.pmod("ID", F.lit(1)).alias("_spread"), *PROMOTION_COLUMNS)
+    spread = F.when(F.col("ID").isNull(), F.xxhash64(*DAY_KEY)).otherwise(F.lit(0))
+    return (sales.withColumn("_spread", spread).join(lines, ["ID", "_spread"], "left").drop("_spread")
             .withColumn("promo", F.col("ID").isNotNull().cast("int")))
 
 

@@ -1,7 +1,8 @@
 """Profiles of a table: null counts, column types, summary statistics, histogram, density.
 
 Every profile is one aggregation pass (plus, for the histogram and density, a
-first pass for the range); results are small tables, never collected rows.
+first pass for the range, and for exact quartiles a pass over value counts); results
+are small tables, never collected rows.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, TimestampType
 
@@ -60,21 +61,51 @@ def _measure(df: DataFrame, c: str) -> tuple[Column, bool]:
     return F.nanvl(col, F.lit(None).cast("double")), False
 
 
+def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column``, q25, q50 and q75, interpolated linearly at position p(count - 1) of the sorted values.
+
+    Values are counted first, then dealt to sorted ranges. A running count within each range,
+    added to the totals of the ranges before it, places every value, so no task holds a whole
+    column. The ranges are checkpointed, as a repeated sampling could draw them differently.
+    """
+    spark = df.sparkSession
+    cells = [F.struct(F.lit(c).alias("column"), _measure(df, c)[0].alias("x")) for c in columns]
+    counts = _explode_structs(df, cells).where("x IS NOT NULL").groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = counts.repartitionByRange(ranges, "column", "x").withColumn("range", F.spark_partition_id()).checkpoint()
+
+    earlier = Window.partitionBy("column").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (dealt.groupBy("column", "range").agg(F.sum("n").alias("in_range"))
+              .select("column", "range", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("before"),
+                      F.sum("in_range").over(Window.partitionBy("column")).alias("total")))
+    running = F.sum("n").over(Window.partitionBy("column", "range").orderBy("x"))
+    placed = dealt.withColumn("running", running).join(totals, ["column", "range"]).withColumn("end", F.col("before") + F.col("running"))
+
+    def quartile(p: float) -> Column:
+        position = F.lit(p) * (F.col("total") - 1)
+
+        def value_at(place: Column) -> Column:
+            return F.max(F.when((place < F.col("end")) & (place >= F.col("end") - F.col("n")), F.col("x")))
+
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        return low + (high - low) * F.max(position - F.floor(position))
+
+    return placed.groupBy("column").agg(*[quartile(p).alias(f"q{p * 100:.0f}") for p in QUARTILES])
+
+
 def describe(df: DataFrame, columns: Sequence[str] = DESCRIBE_COLUMNS, approx: bool = False,
              accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per column, nulls ignored, in one pass.
+    """count, mean, sample std, min, quartiles and max per column, nulls ignored.
 
-    Exact quartiles interpolate linearly at position p(count - 1); they keep every
-    distinct value of a column in the final aggregation buffer. With ``approx``
-    the quartiles come from a bounded-memory sketch whose rank error is at most
+    Quartiles are exact (see ``exact_quartiles``). With ``approx`` they come from a
+    bounded-memory sketch, in the same pass as the rest, whose rank error is at most
     count / ``accuracy``.
     """
     present = [c for c in columns if c in df.columns]
     aggs = []
     for i, c in enumerate(present):
         x, is_date = _measure(df, c)
-        quart = (F.percentile_approx(x, list(QUARTILES), accuracy) if approx
-                 else F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES])))
+        quart = F.percentile_approx(x, list(QUARTILES), accuracy) if approx else F.array().cast("array<double>")
         std = F.lit(None).cast("double") if is_date else F.stddev_samp(x)
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), std.alias(f"s{i}"),
                  F.min(x).alias(f"lo{i}"), quart.alias(f"q{i}"), F.max(x).alias(f"hi{i}")]
@@ -87,7 +118,11 @@ def describe(df: DataFrame, columns: Sequence[str] = DESCRIBE_COLUMNS, approx: b
                         F.get(F.col(f"q{i}"), 2).cast("double").alias("q75"),
                         F.col(f"hi{i}").alias("max"))
                for i, c in enumerate(present)]
-    return _explode_structs(row, structs)
+    stats = _explode_structs(row, structs)
+    if approx:
+        return stats
+    names = stats.columns
+    return stats.drop("q25", "q50", "q75").join(exact_quartiles(df, present), "column", "left").select(*names)
 
 
 def _range(df: DataFrame, column: str):

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from shelfcast.operators.columns import canonical_names
+
 DAY_KEY = ["StoreNo", "IDX", "DateNo"]
 
 
@@ -63,3 +65,17 @@ def out_of_stock_without_sales(out_of_stock: DataFrame, sales: DataFrame) -> Dat
     events = out_of_stock.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("events"))
     sold = sales.select(*DAY_KEY).distinct()
     return events.join(sold, DAY_KEY, "left_anti").select(*DAY_KEY, "events")
+
+
+def price_coverage(sales: DataFrame, planogram: DataFrame) -> DataFrame:
+    """Per store and day: sales_rows, priced_rows (with a price for that very day) and their ratio, coverage.
+
+    Each sale counts once, however many prices are listed. Sales are counted per store, product
+    and day before the join, so a busy store moves few rows.
+    """
+    key = ["StoreNo", "IDX", "DateNo"]
+    counts = sales.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    priced = canonical_names(planogram).select(*key).distinct().withColumn("priced", F.lit(True))
+    totals = counts.join(priced, key, "left").groupBy("StoreNo", "DateNo").agg(
+        F.sum("n").alias("sales_rows"), F.sum(F.when(F.col("priced"), F.col("n")).otherwise(0)).alias("priced_rows"))
+    return totals.withColumn("coverage", F.col("priced_rows") / F.col("sales_rows"))

@@ -71,15 +71,19 @@ def required_columns(feed: str) -> tuple[str, ...]:
     }[feed]
 
 
-def cleaned(raw: RawFeeds) -> CleanFeeds:
-    """The five cleaning plans, lazily."""
+def cleaned(raw: RawFeeds, unused_promotions: bool = False) -> CleanFeeds:
+    """The five cleaning plans, lazily.
+
+    ``unused_promotions`` keeps promotion lines that no sale uses. They can't change a merged
+    row, and finding them costs a scan of all sales, so merges leave them in.
+    """
     chosen = raw.chosen_products
     return CleanFeeds(
         sales=clean.clean_sales(raw.sales, chosen),
         products=clean.clean_products(raw.products, chosen),
         out_of_stock=clean.clean_out_of_stock(raw.out_of_stock, chosen),
         planogram=clean.clean_planogram(raw.prices, chosen),
-        promotions=clean.clean_promotions(raw.promotions, chosen, raw.sales),
+        promotions=clean.clean_promotions(raw.promotions, chosen, None if unused_promotions else raw.sales),
     )
 
 

@@ -136,5 +136,8 @@ product_rank AS (
 selected AS (
   SELECT s.* FROM chosen_sales s
   WHERE (s.StoreNo, s.IDX) IN (SELECT (StoreNo, IDX) FROM product_rank WHERE rank <= 200)){MERGED_SELECT_SQL}"""
+TEN_STORES_SQL = f"""WITH {CLEANED_FEEDS_SQL},
+busiest AS (SELECT StoreNo FROM clean_sales GROUP BY StoreNo ORDER BY count(*) DESC, StoreNo LIMIT 10),
+selected AS (SELECT * FROM clean_sales WHERE StoreNo IN (SELECT StoreNo FROM busiest)){MERGED_SELECT_SQL}"""
 TOP_STORES_SQL = f"WITH {SELECTION_SQL}\nSELECT StoreNo, rows, rank FROM top_stores"
 TOP_PRODUCTS_PER_STORE_SQL = f"WITH {SELECTION_SQL}\nSELECT StoreNo, IDX, rows, rank FROM top_products"

@@ -65,3 +65,10 @@ SELECT 'raw' AS stage, StoreNo, count(*) AS rows FROM store_sales WHERE StoreNo
 UNION ALL SELECT 'cleaned', StoreNo, count(*) FROM clean_sales GROUP BY StoreNo
 UNION ALL SELECT 'selected', StoreNo, count(*) FROM selected GROUP BY StoreNo
 UNION ALL SELECT 'merged', StoreNo, count(*) FROM merged GROUP BY StoreNo"""
+PRICE_COVERAGE_SQL = f"""WITH {CLEANED_FEEDS_SQL},
+priced AS (SELECT DISTINCT location_id, product_id, source_stock_date FROM clean_planogram)
+SELECT s.StoreNo, s.DateNo, count(*) AS sales_rows, count(p.location_id) AS priced_rows,
+       count(p.location_id) / count(*) AS coverage
+FROM clean_sales s
+LEFT JOIN priced p ON p.location_id = s.StoreNo AND p.product_id = s.IDX AND p.source_stock_date = s.DateNo
+GROUP BY s.StoreNo, s.DateNo"""

@@ -20,6 +20,7 @@ CASES = [
     ("top_products_per_store", merge.TOP_PRODUCTS_PER_STORE_SQL),
     ("merged_sales", merge.MERGED_SALES_SQL),
     ("merged_sales_all", merge.MERGED_SALES_ALL_SQL),
+    ("merged_sales_with_limits", merge.TEN_STORES_SQL),
     ("merged_sales_chosen_stores", merge.MERGED_SALES_CHOSEN_STORES_SQL),
 ]
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from shelfcast import jobs
+from shelfcast.operators.metrics import error_metrics
+from shelfcast.operators.profile import describe
+from shelfcast.operators.quality import price_coverage
 from shelfcast.plans import quality, sanitize, scaling
 from shelfcast.sources import planogram
 from shelfcast.functions.dates import day_sql
@@ -33,9 +36,38 @@ CASES = [
     ("enrichment_key_duplicates", quality.ENRICHMENT_KEY_DUPLICATES_SQL),
     ("out_of_stock_without_sales", quality.OUT_OF_STOCK_WITHOUT_SALES_SQL),
     ("row_count_audit", quality.ROW_COUNT_AUDIT_SQL),
+    ("price_coverage", quality.PRICE_COVERAGE_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_against_reference_sql(spark, odd_dir, name, sql):
     assert_same(getattr(jobs, name)(spark, odd_dir), sql, odd_dir, digits=8)
+
+
+def test_exact_quartiles_interpolate(spark):
+    rows = [(1.0, 5), (2.0, 5), (3.0, 5), (4.0, None), (None, None), (float("nan"), None)]
+    got = {r["column"]: r for r in describe(spark.createDataFrame(rows, "Sales double, month int"), ("Sales", "month")).collect()}
+    assert [got["Sales"][q] for q in ("count", "min", "q25", "q50", "q75", "max")] == [4, 1.0, 1.75, 2.5, 3.25, 4.0]
+    assert [got["month"][q] for q in ("count", "q25", "q50", "q75")] == [3, 5.0, 5.0, 5.0]
+
+
+def test_quartiles_of_an_empty_column_are_null(spark):
+    row = describe(spark.createDataFrame([(None,)], "Sales double"), ("Sales",)).first()
+    assert (row["count"], row["q25"], row["q50"], row["q75"]) == (0, None, None, None)
+
+
+def test_errors_per_store(spark):
+    rows = [(1, 1.0, 2.0), (1, 2.0, 2.0), (1, 4.0, 2.0), (2, 3.0, 3.0)]
+    scored = spark.createDataFrame(rows, "StoreNo bigint, label double, prediction double")
+    got = {r["StoreNo"]: r for r in error_metrics(scored, by=("StoreNo",)).collect()}
+    assert (round(got[1]["rmse"], 6), got[1]["mape"], got[1]["test_rows"]) == (1.290994, 0.5, 3)
+    assert (got[2]["rmse"], got[2]["mape"], got[2]["test_rows"]) == (0.0, 0.0, 1)
+
+
+def test_a_sale_with_several_prices_counts_once(spark):
+    sales = spark.sql("SELECT 1L AS StoreNo, id AS IDX, DATE'2024-01-05' AS DateNo FROM range(2)")
+    prices = spark.sql("SELECT DATE'2024-01-05' AS source_stock_date, 1L AS location_id, 0L AS product_id, "
+                       "CAST(id AS double) AS stock_price_net FROM range(3)")
+    row = price_coverage(sales, prices).first()
+    assert (row["sales_rows"], row["priced_rows"], row["coverage"]) == (2, 1, 0.5)
