@@ -17,7 +17,8 @@ from shelfcast.operators import metrics as metrics_ops
 from shelfcast.operators import profile
 from shelfcast.operators import split as split_ops
 from shelfcast.operators import quality as quality_ops
-from shelfcast.plans import cleaning, forecast, merge, quality, resume, scaling
+from shelfcast.operators import reports
+from shelfcast.plans import cleaning, forecast, merge, quality, resume, scaling, weekly_forecast
 from shelfcast.plans import sanitize as sanitize_plan
 from shelfcast.session import run_dir
 from shelfcast.sources import planogram
@@ -251,6 +252,32 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_count_audit(raw.sales, clean.sales, selection.products, table)
 
 
+# ---- reports for analysts and buyers ---------------------------------------------------------
+
+def weekly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and value per store, product and ISO week, to chart beside the forecast."""
+    return reports.weekly_store_sales(_clean_sales(spark, data_dir))
+
+
+def stock_out_lost_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated units lost on each stock-out day, to rank products by what their gaps cost."""
+    clean = cleaning.cleaned(_raw(spark, data_dir))
+    return reports.stock_out_lost_units(clean.out_of_stock, clean.sales)
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per campaign against the same products' usual units."""
+    clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
+    return reports.promotion_uplift(clean.sales, clean.promotions)
+
+
+def sales_with_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales with the last known price, which fills the days that the price list skips."""
+    raw = _raw(spark, data_dir)
+    prices = clean_ops.complete_prices(raw.prices, raw.chosen_products)
+    return reports.sales_with_last_price(cleaning.cleaned(raw).sales, prices)
+
+
 # ---- features, split and forecast -------------------------------------------------------
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,6 +323,11 @@ def forecast_by_store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "StoreNo", "test_rows", "zero_targets", "rmse", "mape")
 
 
+def next_weeks_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected units per store, product and week for the four weeks to order for."""
+    return weekly_forecast.write_forecast(spark, _clean_sales(spark, data_dir), run_dir(spark, "next_weeks_forecast"))
+
+
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 earliest test rows with actual and predicted units."""
     return forecast.actual_vs_predicted(_forecast(spark, data_dir, "actual_vs_predicted").predictions)

@@ -114,10 +114,14 @@ def clean_out_of_stock(out_of_stock: DataFrame, chosen: DataFrame) -> DataFrame:
     return parse_dates(keep_chosen(kept, chosen, "IDX"), ("DateNo",))
 
 
+def complete_prices(prices: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Typed price rows with all four fields present, for allowed products."""
+    return keep_chosen(drop_missing(prices, PLANOGRAM_REQUIRED), chosen, "product_id")
+
+
 def clean_planogram(prices: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Typed price rows with all four fields present, for allowed products, without ``line_no``."""
-    kept = keep_chosen(drop_missing(prices, PLANOGRAM_REQUIRED), chosen, "product_id")
-    return kept.select(*PLANOGRAM_REQUIRED)
+    """The complete price rows without their ``line_no``."""
+    return complete_prices(prices, chosen).select(*PLANOGRAM_REQUIRED)
 
 
 def clean_promotions(promotions: DataFrame, chosen: DataFrame, raw_sales: DataFrame | None) -> DataFrame:
