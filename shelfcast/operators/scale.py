@@ -6,7 +6,7 @@ product never lands whole in one task) joined back to the rows on the group key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +25,13 @@ def _value(c: str):
 
 
 def scale_within_periods(df: DataFrame, columns: Sequence[str] = SCALED_COLUMNS, days: int = 30,
-                         method: str = "minmax", group: Sequence[str] = ("IDX",)) -> DataFrame:
+                         method: str = "minmax", group: Sequence[str] = ("IDX",),
+                         noise: Mapping[str, float] | None = None) -> DataFrame:
     """Scale ``columns`` within (group, period); adds ``period_start``.
 
     ``minmax``: (x - min) / (max - min); ``zscore``: (x - mean) / population std.
-    Both give 0 when the group's non-null values are all equal; null stays null.
+    Both give 0 when the group's non-null values are all equal, or differ by less than the
+    column's ``noise``; null stays null.
     """
     if method not in ("minmax", "zscore"):
         raise ValueError("method is 'minmax' or 'zscore'")
@@ -51,5 +53,6 @@ def scale_within_periods(df: DataFrame, columns: Sequence[str] = SCALED_COLUMNS,
             value = (v - lo) / (hi - lo)
         else:
             value = (v - F.col(f"_mu{i}")) / F.col(f"_sd{i}")
-        scaled[c] = F.when(v.isNull(), F.lit(None).cast("double")).when(hi == lo, F.lit(0.0)).otherwise(value)
+        scaled[c] = F.when(v.isNull(), F.lit(None).cast("double")).when(
+            (hi == lo) | (hi - lo < (noise or {}).get(c, 0.0)), F.lit(0.0)).otherwise(value)
     return joined.withColumns(scaled).select(*df.columns, "period_start")

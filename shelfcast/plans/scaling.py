@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.scale import scale_within_periods
+from shelfcast.operators.scale import SCALED_COLUMNS, scale_within_periods
 from shelfcast.plans.cleaning import CLEANED_FEEDS_SQL
 from shelfcast.sources.sinks import read_back, write_parquet
 
 
 def write_scaled(spark: SparkSession, clean_sales: DataFrame, out_dir: str, days: int = 30,
-                 method: str = "minmax", name: str = "sales_standardized") -> DataFrame:
-    """Write the scaled sales to ``out_dir/<name>`` and return them."""
-    scaled = scale_within_periods(clean_sales, ("Sales", "SalesValue"), days, method)
+                 method: str = "minmax", name: str = "sales_standardized",
+                 columns: Sequence[str] = SCALED_COLUMNS, noise: Mapping[str, float] | None = None) -> DataFrame:
+    """Write the sales with ``columns`` scaled to ``out_dir/<name>`` and return them."""
+    scaled = scale_within_periods(clean_sales, columns, days, method, noise=noise)
     return read_back(spark, write_parquet(scaled, f"{out_dir}/{name}"))
 
 
