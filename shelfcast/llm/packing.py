@@ -161,17 +161,21 @@ class Plan:
                 self.patterns.append(((length, *others), self.take((length, *others))))
 
     def fit_best(self) -> None:
-        """Puts the longest pieces first, each into the fullest open sequence that has room."""
+        """Puts the longest pieces first, each into the fullest open sequence that has room.
+
+        After a piece, its sequence is still the fullest, so equal pieces stack up in one until it has no room.
+        """
         open_: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
         for length in range(self.capacity, 0, -1):
             while self.left[length]:
+                left = int(self.left[length])
                 gap = min((g for g in open_ if g >= length), default=None)
-                held, number = open_[gap].pop() if gap is not None else ((), int(self.left[length]))
+                held, number = open_[gap].pop() if gap is not None else ((), -(-left // (self.capacity // length)))
                 if gap is not None and not open_[gap]:
                     del open_[gap]
                 gap = self.capacity if gap is None else gap
-                each = max(1, min(gap // length, int(self.left[length]) // number))
-                used = min(number, int(self.left[length]))
+                each = min(gap // length, left)
+                used = min(number, left // each)
                 self.left[length] -= used * each
                 open_[gap - each * length].append((held + (length,) * each, used))
                 if used < number:

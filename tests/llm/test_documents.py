@@ -98,6 +98,21 @@ def test_packing_has_no_gaps_and_loses_nothing(docs, spark):
     assert len(sequences) <= -(-sum(r.length for r in rows) // 256) + 1
 
 
+def test_equal_lengths_stack_up(spark):
+    def sequences(counts, capacity=2048):
+        return sum(times for _, times in packing.Plan(counts, capacity).patterns)
+
+    assert sequences({600: 1000}) == 334
+    assert sequences({1: 100_000}) == 49
+    assert sequences({1500: 10, 250: 23}) == 11
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(spark.createDataFrame([(i, None) for i in range(100)], "doc_id long, text string"), path, capacity=16)
+    pieces.write.parquet(folder := f"{spark.conf.get('spark.checkpoint.dir')}/{os.urandom(8).hex()}")
+    rows = packing.pack(spark.read.parquet(folder), capacity=16).collect()
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 100
+    assert {r.sequence_id for r in rows} == set(range(7))
+
+
 def test_personal_data_plain_and_disguised(spark):
     # Invented addresses and numbers.
     cases = {
