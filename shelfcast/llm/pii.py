@@ -38,6 +38,8 @@ SPELLED = {
 # Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТХІοαινΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsABEKMHOPCTXIoaivABEZHIKMNOPTYX", strict=True))
 INVISIBLE = "­​‌‍⁠﻿"
+# Characters beyond the Latin ones, and the soft hyphen among those.
+ODD = r"[^\x00-\xac\xae-ɏ]"
 DIGIT_WORD = "(?:" + "|".join(SPELLED) + ")"
 AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
 DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
@@ -47,11 +49,14 @@ BARE_ADDRESS = (r"(?<![\w.%+-])[\w%+-]+(?:(?: dot |\.)[\w%+-]+)*(?: at |" + AT +
                 r"(?:[\w-]+(?: dot |" + DOT + r"|\.))+" + TOP_LEVEL + r"\b")
 DISGUISE = re.compile(
     rf"(?P<at>{AT})|(?P<dot>{DOT})|(?P<digits>\b{DIGIT_WORD}(?:[ ,.-]{{1,2}}{DIGIT_WORD})+\b)|(?P<plus>\bplus (?={DIGIT_WORD}\b|[0-9]))"
-    rf"|(?P<odd>[^\x00-ɏ])", re.IGNORECASE)
+    rf"|(?P<odd>{ODD})", re.IGNORECASE)
 BARE = re.compile(BARE_ADDRESS, re.IGNORECASE)
 WORDS_IN_ADDRESS = re.compile(r" (at|dot) ", re.IGNORECASE)
-# Only texts with one of these can hold a disguise; Arrow searches a whole column for them.
-HINTS = (r"[^\x00-ɏ]|[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]| dot |\b" + DIGIT_WORD + "[ ,.-]{1,2}" + DIGIT_WORD + r"\b")
+# Only texts with one of these can hold a disguise; Arrow searches a whole column for them. Each form that
+# rewrite() handles needs one. Arrow's \s is narrower than Python's, and so is its \w.
+SPACES = r"[\s\x0b\x1c-\x1f\x85\xa0]*"
+HINTS = (ODD + r"|[\[({<]" + SPACES + r"(?:at|dot|@|\.)" + SPACES + r"[\])}>]| dot | at (?:[^ .]+\.)+" + TOP_LEVEL + r"\b"
+         r"|\bplus (?:[0-9]|" + DIGIT_WORD + r"\b)|\b" + DIGIT_WORD + "[ ,.-]{1,2}" + DIGIT_WORD + r"\b")
 
 
 def passes_luhn(digits: str) -> bool:

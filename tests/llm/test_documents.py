@@ -134,6 +134,22 @@ def test_personal_data_plain_and_disguised(spark):
             assert r.masked_text == r.text and r.pii == []
 
 
+def test_each_disguise_is_found_without_others(spark):
+    # Invented addresses and numbers, each the only disguise in its text.
+    cases = {
+        "write to john at example.com now": "write to [EMAIL] now",
+        "write to john at mail.example.com now": "write to [EMAIL] now",
+        "write to john@example dot com now": "write to [EMAIL] now",
+        "write to john [\u00a0at ] example.com now": "write to [EMAIL] now",
+        "write to john@example{.}com now": "write to [EMAIL] now",
+        "write to john@exam\u00adple.com now": "write to [EMAIL] now",
+        "call plus 49 170 1234567": "call [PHONE]",
+        "call +49 170 one two three four five": "call [PHONE]",
+    }
+    got = pii.find_personal_data(spark.createDataFrame([(t,) for t in cases], "text string")).collect()
+    assert {r.text: r.masked_text for r in got} == cases
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark, mid_dir):
     texts = spark.read.parquet(f"{mid_dir}/documents.parquet")
     held_out = language_model.score_texts(texts, F.col("doc_id") % 5 != 0).where("NOT learnt")
