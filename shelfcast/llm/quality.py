@@ -3,7 +3,7 @@
 Fixed base rules reject very short and very repetitive documents. For the rest, the
 limits come from the corpus itself: quantile sketches of each measure are built per
 language and source and merged upwards to the language and to the whole corpus, so that
-a small source borrows the limits of its language.
+a small source leans on its language, and none strays far from it.
 """
 
 from __future__ import annotations
@@ -76,33 +76,38 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def adaptive_limits(counts: DataFrame, min_docs: int = 200, spread: float = 6.0) -> DataFrame:
+def adaptive_limits(counts: DataFrame, prior_docs: int = 200, spread: float = 6.0, slack: float = 1.5) -> DataFrame:
     """The highest accepted value of each measure per ``lang`` and ``source``.
 
     ``counts`` has the counts of documents that pass the base rules. A limit is the median
     plus ``spread`` times the distance from the lower quartile to the median, so that bad
-    documents don't lift it as long as they are fewer than half. Groups of fewer than ``min_docs`` documents
-    take the merged sketches of their language, or of the corpus if that is small too.
+    documents don't lift it as long as they are fewer than half. A source's quartiles are averaged
+    with those of its language, which weigh as much as ``prior_docs`` documents, and a language's with
+    those of the corpus. No limit is above ``slack`` times that of the language or of the corpus, so
+    that a source of mostly bad documents can't accept itself, however large it is.
     """
     sketches = counts.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(m)).alias(name) for name, (m, _) in MEASURES.items()])
     sketches = written(sketches, "quality_sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
+    quartiles = F.struct(*[F.array(*[F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.5)]).alias(name)
+                           for name in MEASURES])
 
-    def limits(df: DataFrame) -> Column:
-        def quantile(name: str, rank: float) -> Column:
-            return F.kll_sketch_get_quantile_double(name, F.lit(rank))
-        return F.struct(*[F.greatest(F.lit(floor), quantile(name, 0.5) + spread * (quantile(name, 0.5) - quantile(name, 0.25)))
-                          .alias(name) for name, (_, floor) in MEASURES.items()])
-
-    own = sketches.select("lang", "source", F.col("n").alias("own_n"), limits(sketches).alias("own"))
-    by_lang = sketches.groupBy("lang").agg(*merged)
-    by_lang = by_lang.select(F.col("lang").alias("key"), F.col("n").alias("lang_n"), limits(by_lang).alias("of_lang"))
-    everywhere = sketches.agg(*merged)
-    everywhere = everywhere.where("n > 0").select(limits(everywhere).alias("of_all"))
-    best = F.when(F.col("own_n") >= min_docs, F.col("own")).when(F.col("lang_n") >= min_docs, F.col("of_lang")).otherwise(F.col("of_all"))
+    def averaged(own: str, n: str, wider: str) -> Column:
+        return F.struct(*[F.zip_with(F.col(own)[name], F.col(wider)[name], lambda a, b: (a * F.col(n) + b * prior_docs) / (F.col(n) + prior_docs))
+                          .alias(name) for name in MEASURES])
+
+    def limit(of: str, name: str) -> Column:
+        low, middle = F.col(of)[name][0], F.col(of)[name][1]
+        return F.greatest(F.lit(MEASURES[name][1]), middle + spread * (middle - low))
+
+    own = sketches.select("lang", "source", F.col("n").alias("own_n"), quartiles.alias("own"))
+    by_lang = sketches.groupBy("lang").agg(*merged).select(F.col("lang").alias("key"), F.col("n").alias("lang_n"), quartiles.alias("of_lang"))
+    everywhere = sketches.agg(*merged).where("n > 0").select(quartiles.alias("of_all"))
     joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("key"))).join(F.broadcast(everywhere))
-    return joined.select("lang", "source", best.alias("most"))
+    joined = joined.withColumn("of_lang", averaged("of_lang", "lang_n", "of_all")).withColumn("own", averaged("own", "own_n", "of_lang"))
+    most = [F.least(limit("own", name), slack * limit("of_lang", name), slack * limit("of_all", name)).alias(name) for name in MEASURES]
+    return joined.select("lang", "source", F.struct(*most).alias("most"))
 
 
 def passes(most: str) -> Column:

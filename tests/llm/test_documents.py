@@ -44,6 +44,19 @@ def test_quality_counts_and_odd_rows(docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_quality_limits_do_not_jump_with_the_size_of_a_source(spark):
+    # Invented counts: a large clean source, one of mostly junk, and one with some more symbols than others.
+    def symbol_limits(n):
+        shares = [("clean", k % 100) for k in range(3000)] + [("junk", 100 + 37 * k % 800) for k in range(n)] + [("rich", 150 + k % 50) for k in range(n)]
+        rows = [("en", source, 1000, 5000, symbols, 0, 100) for source, symbols in shares]
+        counts = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, n_repeat_words long, n_upper long")
+        return {r.source: r.most.symbols_per_word for r in quality.adaptive_limits(counts).collect()}
+
+    small, large = symbol_limits(190), symbol_limits(210)
+    assert all(abs(small[source] - large[source]) < 0.03 for source in small)
+    assert large["junk"] < 0.36 and large["rich"] >= 0.2
+
+
 def test_shared_lines_stay_in_the_last_document(docs):
     result = line_dedup.drop_shared_lines(docs)
     got = {r.doc_id: r for r in result.collect()}
