@@ -28,6 +28,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i[0]].n_links == 0 and got[i[0]].kept for i in odd)
 
 
+def test_near_vectors_are_found_in_a_label_much_larger_than_a_window(spark):
+    rng = np.random.default_rng(5)
+    base, other = rng.standard_normal((2, 8000, 24))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    other -= (other * base).sum(1)[:, None] * base
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    points = np.concatenate([base, 0.931 * base + np.sqrt(1 - 0.931 ** 2) * other])
+    rows = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    found = neighbours.near_vectors(rows, window=8).where("n_links > 0").count()
+    print("recall", found / len(points))
+    assert found >= 0.985 * len(points)
+
+
 def test_archives_return_what_was_written(spark):
     # Invented pages; the long one is there three times.
     long = "<p>é</p>" * 300
