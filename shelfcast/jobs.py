@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and a data folder holding the retail tables
-(``store_sales.parquet``, ``products.parquet``, ...), writes its outputs to a new
-run folder below the shared folder (``spark.checkpoint.dir``) and returns its
-result as a DataFrame.
+(``store_sales.parquet``, ``products.parquet``, ...), writes its outputs and returns its
+result as a DataFrame. Outputs go to the ``out_dir`` that the caller names, or to a folder
+of the job's name below the shared folder (``spark.checkpoint.dir``). Each run replaces
+those of the run before; ``sources.versions`` reads the current ones.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from shelfcast.operators import quality as quality_ops
 from shelfcast.operators import reports
 from shelfcast.plans import cleaning, forecast, merge, quality, resume, scaling, weekly_forecast
 from shelfcast.plans import sanitize as sanitize_plan
-from shelfcast.session import run_dir
+from shelfcast.session import output_dir, run_dir
 from shelfcast.sources import planogram
 from shelfcast.sources.sinks import read_back, write_lines, write_parquet
 from shelfcast.sources.tables import Tables
@@ -32,17 +33,17 @@ def _raw(spark: SparkSession, data_dir: str) -> cleaning.RawFeeds:
 
 # ---- price list -----------------------------------------------------------------
 
-def repair_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_delimiter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The price-list lines with ';' separators and the decimal-comma price kept as one field."""
-    out = run_dir(spark, "repair_delimiter")
+    out = out_dir or output_dir(spark, "repair_delimiter")
     repaired = planogram.repair_delimiter(Tables(spark, data_dir).planogram_feed)
     write_lines(repaired, f"{out}/planogram_fixed_sep", order_by="line_no")
     return read_back(spark, write_parquet(repaired, f"{out}/repaired_lines"))
 
 
-def planogram_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def planogram_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed price rows from the raw price list; unreadable lines go to a quarantine table."""
-    out = run_dir(spark, "planogram_ingest")
+    out = out_dir or output_dir(spark, "planogram_ingest")
     feed = Tables(spark, data_dir).planogram_feed
     write_parquet(planogram.planogram_quarantine(feed), f"{out}/planogram_quarantine")
     return read_back(spark, write_parquet(planogram.planogram_rows(feed), f"{out}/planogram"))
@@ -62,29 +63,29 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("raw", clean_ops.parse_raw_date(F.col("raw")).alias("date"), "rows")
 
 
-def _clean_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return cleaning.write_one(spark, _raw(spark, data_dir), feed, run_dir(spark, f"clean_{feed}"))
+def _clean_one(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None) -> DataFrame:
+    return cleaning.write_one(spark, _raw(spark, data_dir), feed, out_dir or output_dir(spark, f"clean_{feed}"))
 
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned sales (written with their rejects and a preview)."""
-    return _clean_one(spark, data_dir, "sales")
+    return _clean_one(spark, data_dir, "sales", out_dir)
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_one(spark, data_dir, "products")
+def clean_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _clean_one(spark, data_dir, "products", out_dir)
 
 
-def clean_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_one(spark, data_dir, "out_of_stock")
+def clean_out_of_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _clean_one(spark, data_dir, "out_of_stock", out_dir)
 
 
-def clean_planogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_one(spark, data_dir, "planogram")
+def clean_planogram(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _clean_one(spark, data_dir, "planogram", out_dir)
 
 
-def clean_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_one(spark, data_dir, "promotions")
+def clean_promotions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _clean_one(spark, data_dir, "promotions", out_dir)
 
 
 def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +93,9 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rejects(_raw(spark, data_dir))["sales"]
 
 
-def clean_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All five feeds cleaned in one run; the per-feed count report."""
-    _, report = cleaning.write_clean_feeds(spark, _raw(spark, data_dir), run_dir(spark, "clean_feeds"))
+    _, report = cleaning.write_clean_feeds(spark, _raw(spark, data_dir), out_dir or output_dir(spark, "clean_feeds"))
     return report
 
 
@@ -112,56 +113,56 @@ def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_products(line_counts(sales), 200)
 
 
-def merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merged sales for the 2 busiest stores and their 200 most frequent products."""
     clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
-    return merge.write_merged_sales(spark, clean, run_dir(spark, "merged_sales"), 2, 200)
+    return merge.write_merged_sales(spark, clean, out_dir or output_dir(spark, "merged_sales"), 2, 200)
 
 
-def merged_sales_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_sales_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merged sales for every store and product."""
     clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
-    return merge.write_merged_sales(spark, clean, run_dir(spark, "merged_sales_all"), None, None,
+    return merge.write_merged_sales(spark, clean, out_dir or output_dir(spark, "merged_sales_all"), None, None,
                                     audit=False)
 
 
 def merged_sales_with_limits(spark: SparkSession, data_dir: str, n_stores: int | None = 10,
-                             n_products: int | None = None) -> DataFrame:
+                             n_products: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Merged sales for as many of the busiest stores and their products as asked for (``None``: all)."""
     clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
-    return merge.write_merged_sales(spark, clean, run_dir(spark, "merged_sales_with_limits"), n_stores, n_products)
+    return merge.write_merged_sales(spark, clean, out_dir or output_dir(spark, "merged_sales_with_limits"), n_stores, n_products)
 
 
-def merged_sales_chosen_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_sales_chosen_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merged sales for the stores on the chosen-store list and their 200 most frequent products."""
     tables = Tables(spark, data_dir)
     clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
-    return merge.write_merged_sales(spark, clean, run_dir(spark, "merged_sales_chosen_stores"), None, 200,
+    return merge.write_merged_sales(spark, clean, out_dir or output_dir(spark, "merged_sales_chosen_stores"), None, 200,
                                     store_list=tables.chosen_stores)
 
 
 # ---- sanitized model input and its profile -------------------------------------------
 
-def _merged(spark: SparkSession, data_dir: str, job: str, all_stores: bool = False) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str, out_dir: str, all_stores: bool = False) -> DataFrame:
     clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)
     limits = (None, None) if all_stores else (2, 200)
-    return merge.write_merged_sales(spark, clean, run_dir(spark, job), *limits, audit=not all_stores)
+    return merge.write_merged_sales(spark, clean, out_dir, *limits, audit=not all_stores)
 
 
 def _sanitized(spark: SparkSession, data_dir: str, job: str, all_stores: bool = False,
-               with_profile: bool = False) -> DataFrame:
-    merged = _merged(spark, data_dir, job, all_stores)
-    return sanitize_plan.write_sanitized(spark, merged, run_dir(spark, job), with_profile)
+               with_profile: bool = False, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or output_dir(spark, job)
+    return sanitize_plan.write_sanitized(spark, _merged(spark, data_dir, out, all_stores), out, with_profile)
 
 
-def sanitized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def sanitized_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model input from merged sales, written with its profile outputs."""
-    return _sanitized(spark, data_dir, "sanitized_sales", with_profile=True)
+    return _sanitized(spark, data_dir, "sanitized_sales", with_profile=True, out_dir=out_dir)
 
 
-def sanitized_sales_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def sanitized_sales_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model input for every store and product."""
-    return _sanitized(spark, data_dir, "sanitized_sales_all", all_stores=True)
+    return _sanitized(spark, data_dir, "sanitized_sales_all", all_stores=True, out_dir=out_dir)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,19 +199,19 @@ def _clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaned(_raw(spark, data_dir)).sales
 
 
-def standardized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardized_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Min-max scaled units and value within product and 30-day period."""
-    return scaling.write_scaled(spark, _clean_sales(spark, data_dir), run_dir(spark, "standardized_sales"), 30)
+    return scaling.write_scaled(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "standardized_sales"), 30)
 
 
-def standardized_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardized_sales_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Min-max scaled units and value within product and day."""
-    return scaling.write_scaled(spark, _clean_sales(spark, data_dir), run_dir(spark, "standardized_daily"), 1)
+    return scaling.write_scaled(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "standardized_daily"), 1)
 
 
-def scale_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_zscore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Z-scored units and value within product and 30-day period."""
-    return scaling.write_scaled(spark, _clean_sales(spark, data_dir), run_dir(spark, "scale_zscore"), 30,
+    return scaling.write_scaled(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "scale_zscore"), 30,
                                 "zscore", "sales_zscore")
 
 
@@ -248,7 +249,7 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     clean = cleaning.cleaned(raw, unused_promotions=True)
     merged, selection = merge.merged_sales(clean, 2, 200)
-    table = read_back(spark, write_parquet(merged, f"{run_dir(spark, 'row_count_audit')}/merged_sales"))
+    table = read_back(spark, write_parquet(merged, f"{output_dir(spark, 'row_count_audit')}/merged_sales"))
     return quality.row_count_audit(raw.sales, clean.sales, selection.products, table)
 
 
@@ -296,14 +297,14 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, data_dir: str, job: str, exclude: tuple[str, ...] = (),
-              all_stores: bool = False) -> forecast.Forecast:
-    sanitized = _sanitized(spark, data_dir, job, all_stores=all_stores)
-    return forecast.run_forecast(spark, sanitized, run_dir(spark, job), exclude)
+              all_stores: bool = False, out_dir: str | None = None) -> forecast.Forecast:
+    sanitized = _sanitized(spark, data_dir, job, all_stores=all_stores, out_dir=out_dir)
+    return forecast.run_forecast(spark, sanitized, out_dir or output_dir(spark, job), exclude)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scored test rows of the demand model (report and chart rows written beside them)."""
-    return _forecast(spark, data_dir, "demand_forecast").predictions
+    return _forecast(spark, data_dir, "demand_forecast", out_dir=out_dir).predictions
 
 
 def forecast_without_leak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,9 +312,9 @@ def forecast_without_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(spark, data_dir, "forecast_without_leak", exclude=("SalesValue",)).predictions
 
 
-def demand_forecast_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast_all_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One demand model over every store and product."""
-    return _forecast(spark, data_dir, "demand_forecast_all_stores", all_stores=True).predictions
+    return _forecast(spark, data_dir, "demand_forecast_all_stores", all_stores=True, out_dir=out_dir).predictions
 
 
 def forecast_by_store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,9 +324,9 @@ def forecast_by_store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "StoreNo", "test_rows", "zero_targets", "rmse", "mape")
 
 
-def next_weeks_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_weeks_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expected units per store, product and week for the four weeks to order for."""
-    return weekly_forecast.write_forecast(spark, _clean_sales(spark, data_dir), run_dir(spark, "next_weeks_forecast"))
+    return weekly_forecast.write_forecast(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "next_weeks_forecast"))
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +336,7 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the demand model on the training split and keep it in the model store; describe it."""
-    out = run_dir(spark, "train_model")
+    out = output_dir(spark, "train_model")
     rows, names = forecast.prepared(_sanitized(spark, data_dir, "train_model"))
     rows = read_back(spark, write_parquet(rows, f"{out}/features"))
     split = split_ops.time_split(rows)
@@ -374,9 +375,9 @@ def merged_sales_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFr
     return resume.stop_and_resume(spark, clean, out)
 
 
-def raw_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole chain from the raw tables to scored forecasts, writing every stage's tables."""
-    out = run_dir(spark, "raw_to_forecast")
+    out = out_dir or output_dir(spark, "raw_to_forecast")
     tables = Tables(spark, data_dir)
     feed = tables.planogram_feed
     write_parquet(planogram.planogram_quarantine(feed), f"{out}/planogram_quarantine")

@@ -67,6 +67,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shelfcast/{job}/{uuid.uuid4().hex}"
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Where a job's outputs lie below the shared folder unless its caller names a folder; each run replaces them."""
+    return f"{shared_dir(spark)}/shelfcast/outputs/{job}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -1,35 +1,44 @@
-"""Writers. Every table output replaces what an earlier run wrote at the same path."""
+"""Writers. Every output at a path replaces what an earlier run wrote there, once it is complete.
+
+Each returns the folder of the version that it wrote; ``versions`` finds the current one by path.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources.versions import new_folder, publish
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Snappy Parquet, replacing earlier output."""
-    writer = df.write.mode("overwrite").option("compression", "snappy")
+    """Snappy Parquet."""
+    folder = new_folder(path)
+    writer = df.write.option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(folder)
+    return publish(df.sparkSession, path, folder)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """CSV with a header line, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return path
+    """CSV with a header line."""
+    folder = new_folder(path)
+    df.write.option("header", True).csv(folder)
+    return publish(df.sparkSession, path, folder)
 
 
 def write_json(df: DataFrame, path: str) -> str:
-    """JSON lines, one small report per file set, replacing earlier output."""
-    df.coalesce(1).write.mode("overwrite").json(path)
-    return path
+    """JSON lines, one small report per file set."""
+    folder = new_folder(path)
+    df.coalesce(1).write.json(folder)
+    return publish(df.sparkSession, path, folder)
 
 
 def write_lines(df: DataFrame, path: str, order_by: str, line_col: str = "line") -> str:
     """A text file of ``line_col`` in ``order_by`` order across its part files."""
-    df.orderBy(order_by).select(line_col).write.mode("overwrite").text(path)
-    return path
+    folder = new_folder(path)
+    df.orderBy(order_by).select(line_col).write.text(folder)
+    return publish(df.sparkSession, path, folder)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
