@@ -19,10 +19,10 @@ from shelfcast.operators import profile
 from shelfcast.operators import split as split_ops
 from shelfcast.operators import quality as quality_ops
 from shelfcast.operators import reports
-from shelfcast.plans import cleaning, forecast, merge, quality, resume, scaling, weekly_forecast
+from shelfcast.plans import cleaning, forecast, merge, quality, resume, saved_model, scaling, updates, weekly_forecast
 from shelfcast.plans import sanitize as sanitize_plan
 from shelfcast.session import output_dir, run_dir
-from shelfcast.sources import planogram
+from shelfcast.sources import deliveries, planogram
 from shelfcast.sources.sinks import read_back, write_lines, write_parquet
 from shelfcast.sources.tables import Tables
 
@@ -54,6 +54,13 @@ def planogram_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return planogram.planogram_quarantine(Tables(spark, data_dir).planogram_feed)
 
 
+def delivered_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of all delivered sales files, whatever their headers; unreadable files and lines go to a quarantine table."""
+    out, files = out_dir or output_dir(spark, "delivered_sales"), Tables(spark, data_dir).feed_files
+    write_parquet(deliveries.unreadable(files, deliveries.SALES), f"{out}/quarantine")
+    return read_back(spark, write_parquet(deliveries.read_files(files, deliveries.SALES), f"{out}/sales"))
+
+
 # ---- dates and cleaning -----------------------------------------------------------
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +133,16 @@ def merged_sales_all(spark: SparkSession, data_dir: str, out_dir: str | None = N
                                     audit=False)
 
 
+def merged_sales_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merged sales of every store and product, brought up to date with the delivered files.
+
+    To keep a table up to date, call ``updates.apply_files`` with each delivery.
+    """
+    out = out_dir or output_dir(spark, "merged_sales_update")
+    updates.start(spark, _raw(spark, data_dir), out)
+    return updates.apply_files(spark, Tables(spark, data_dir).feed_files, out)
+
+
 def merged_sales_with_limits(spark: SparkSession, data_dir: str, n_stores: int | None = 10,
                              n_products: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Merged sales for as many of the busiest stores and their products as asked for (``None``: all)."""
@@ -329,6 +346,16 @@ def next_weeks_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     return weekly_forecast.write_forecast(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "next_weeks_forecast"))
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and save the all-store model, then load it and score the later days in a call of its own.
+
+    Daily scoring needs only the second call: ``saved_model.load`` and ``score_rows``.
+    """
+    out = out_dir or output_dir(spark, "score_with_saved_model")
+    later = saved_model.train(spark, _sanitized(spark, data_dir, "score_with_saved_model", all_stores=True, out_dir=out), f"{out}/model")
+    return read_back(spark, write_parquet(saved_model.score_rows(saved_model.load(spark, f"{out}/model"), later), f"{out}/scored"))
+
+
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 earliest test rows with actual and predicted units."""
     return forecast.actual_vs_predicted(_forecast(spark, data_dir, "actual_vs_predicted").predictions)

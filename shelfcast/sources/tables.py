@@ -13,6 +13,7 @@ RETAIL_TABLES = (
     "out_of_stock",
     "planogram_feed",
     "promotions",
+    "feed_files",
 )
 
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("store_sales", "products", "chosen_products", "chosen_stores", "out_of_stock",
-          "planogram_feed", "promotions")
+          "planogram_feed", "promotions", "feed_files")
 
 
 def duckdb_rows(sql: str, data_dir: str, extra: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
