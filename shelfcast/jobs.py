@@ -15,9 +15,10 @@ from shelfcast.operators.ranking import line_counts, top_products_per_store as r
 from shelfcast.operators.ranking import top_stores as rank_stores
 from shelfcast.operators import features as features_ops
 from shelfcast.operators import metrics as metrics_ops
-from shelfcast.operators import profile
+from shelfcast.operators import products, profile
 from shelfcast.operators import split as split_ops
 from shelfcast.operators import quality as quality_ops
+from shelfcast.operators import promotions as promotion_ops
 from shelfcast.operators import reports
 from shelfcast.plans import cleaning, forecast, merge, quality, resume, saved_model, scaling, updates, weekly_forecast
 from shelfcast.plans import sanitize as sanitize_plan
@@ -283,6 +284,31 @@ def stock_out_lost_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stock_out_lost_units(clean.out_of_stock, clean.sales)
 
 
+def stock_out_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-out days in a row and the units lost in them, to find the longest and costliest gaps."""
+    return reports.stock_out_spells(stock_out_lost_units(spark, data_dir))
+
+
+def promotions_on_sale_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with the promotions that ran for its product on that day, named by the sale or not."""
+    return promotion_ops.promotions_on_sale_day(_clean_sales(spark, data_dir), Tables(spark, data_dir).promotions)
+
+
+def intermittent_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current weekly demand of rarely sold products, which falls as soon as they stop selling."""
+    return products.intermittent_demand(_clean_sales(spark, data_dir))
+
+
+def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the units of each product react to its price."""
+    return products.price_response(_clean_sales(spark, data_dir))
+
+
+def products_sold_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that stores sell on the same day more often than chance, to plan shelves and joint promotions."""
+    return products.products_sold_together(_clean_sales(spark, data_dir))
+
+
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per campaign against the same products' usual units."""
     clean = cleaning.cleaned(_raw(spark, data_dir), unused_promotions=True)

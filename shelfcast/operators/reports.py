@@ -37,6 +37,18 @@ def stock_out_lost_units(out_of_stock: DataFrame, sales: DataFrame) -> DataFrame
     return rated.select(*DAY_KEY, "sold", "usual", lost.alias("lost"))
 
 
+def stock_out_spells(lost_units: DataFrame) -> DataFrame:
+    """Runs of consecutive stock-out days per store and product, with the units lost in each.
+
+    ``lost_units`` has one row per stock-out day, as ``stock_out_lost_units`` returns them. The days of
+    a run lie as far from their places in the pair's order as each other.
+    """
+    place = F.row_number().over(Window.partitionBy(*PAIR).orderBy("DateNo"))
+    runs = lost_units.withColumn("run", F.date_sub("DateNo", place)).groupBy(*PAIR, "run")
+    return runs.agg(F.min("DateNo").alias("first_day"), F.max("DateNo").alias("last_day"), F.count("DateNo").alias("days"),
+                    F.sum("lost").alias("lost")).drop("run")
+
+
 def promotion_uplift(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Units sold per campaign against what the same products usually sell without promotion.
 

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
+from collections import Counter
 
 import pytest
 
 from shelfcast import jobs
+from shelfcast.operators import products
+from shelfcast.operators.promotions import promotions_on_sale_day
 from shelfcast.operators import reports as ops
 from shelfcast.plans import reports
 from tests.compare import assert_same
@@ -16,6 +21,11 @@ CASES = [
     ("stock_out_lost_units", reports.STOCK_OUT_LOST_UNITS_SQL),
     ("promotion_uplift", reports.PROMOTION_UPLIFT_SQL),
     ("sales_with_last_price", reports.SALES_WITH_LAST_PRICE_SQL),
+    ("stock_out_spells", reports.STOCK_OUT_SPELLS_SQL),
+    ("promotions_on_sale_day", reports.PROMOTIONS_ON_SALE_DAY_SQL),
+    ("intermittent_demand", reports.INTERMITTENT_DEMAND_SQL),
+    ("price_response", reports.PRICE_RESPONSE_SQL),
+    ("products_sold_together", reports.PRODUCTS_SOLD_TOGETHER_SQL),
 ]
 
 
@@ -57,3 +67,53 @@ def test_the_last_listed_price_is_carried_forward(spark):
     got = ops.sales_with_last_price(sales(spark, (1, 1, None), (2, 1, None), (8, 1, None), (8, 1, None)), prices)
     assert sorted((r.DateNo.day, r.price_date and r.price_date.day, r.stock_price_net or 0) for r in got.collect()) == [
         (1, None, 0), (2, 2, 4.0), (8, 2, 4.0), (8, 2, 4.0)]
+
+
+def test_spells_end_with_a_day_without_an_event(spark):
+    days = [dt.date(2024, 12, 30), dt.date(2024, 12, 31), dt.date(2025, 1, 1), dt.date(2025, 1, 3)]
+    lost = spark.createDataFrame([(1, 7, d, x) for d, x in zip(days, [1.0, None, 2.5, None])], "StoreNo long, IDX long, DateNo date, lost double")
+    got = ops.stock_out_spells(lost.repartition(3)).orderBy("first_day").collect()
+    assert [tuple(r)[2:] for r in got] == [(days[0], days[2], 3, 3.5), (days[3], days[3], 1, None)]
+
+
+def test_running_promotions_equal_a_nested_loop(spark):
+    rng = random.Random(2)
+    start = dt.date(2024, 1, 1)
+    lengths = [-3, 0, 1, 6, 7, 30, 3650]
+    runs = [(rng.randrange(3), rng.randrange(9), start + dt.timedelta(rng.randrange(-400, 60)), rng.choice(lengths), rng.choice([None, float("nan"), 5.0, 9.5]))
+            for _ in range(80)]
+    table = [(idx, campaign, day, day + dt.timedelta(n), d) for idx, campaign, day, n, d in runs + runs[:5]] + [(None, 1, start, start, 1.0), (1, None, start, start, 99.0)]
+    lines = [(i % 4, start + dt.timedelta(i % 50), i) for i in range(300)]
+    got = promotions_on_sale_day(spark.createDataFrame(lines, "IDX long, DateNo date, n long"),
+                                 spark.createDataFrame(table, "IDX long, ID_Promo long, DateStart date, DateEnd date, discount_percent double"))
+    want = []
+    for idx, day, n in lines:
+        running = [r for r in table if r[0] == idx and r[1] is not None and r[2] <= day <= r[3]]
+        discounts = [r[4] for r in running if r[4] is not None and r[4] == r[4]]
+        want.append((idx, day, n, len({r[1] for r in running}), max(discounts, default=None)))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == want
+
+
+def test_demand_fades_when_a_product_stops_selling(spark):
+    lines = [(dt.date(2025, 1, d), 1, i, float(u)) for d, i, u in [(1, 7, 4), (14, 7, 5), (15, 7, 1), (1, 8, 2), (2, 9, 0), (3, 9, -1)]]
+    got = {r.IDX: r for r in products.intermittent_demand(spark.createDataFrame(lines, "DateNo date, StoreNo long, IDX long, Sales double")).collect()}
+    assert got.keys() == {7, 8} and (got[7].weeks, got[7].weeks_sold, got[8].weeks, got[8].weeks_sold) == (3, 2, 3, 1)
+    assert [got[7].share, got[7].size, got[7].weekly_units, got[8].weekly_units] == pytest.approx([0.91, 4.2, 3.822, 1.62])
+
+
+def test_price_response_needs_different_prices(spark):
+    lines = [(dt.date(2025, 1, d), 1, i, float(u), v) for d, i, u, v in [(1, 7, 8, 8.0), (2, 7, 2, 4.0), (3, 7, 5, None), (1, 8, 3, 3.0), (2, 8, 9, 9.0), (1, 9, 1, None)]]
+    got = products.price_response(spark.createDataFrame(lines, "DateNo date, StoreNo long, IDX long, Sales double, SalesValue double")).orderBy("IDX").collect()
+    assert [(r.IDX, r.store_days, r.min_price, r.max_price, r.elasticity and round(r.elasticity, 9)) for r in got] == [(7, 2, 1.0, 2.0, -2.0), (8, 2, 1.0, 1.0, None)]
+
+
+@pytest.mark.parametrize("block", [2, 200])
+def test_pairs_equal_those_counted_basket_by_basket(spark, block):
+    rng = random.Random(6)
+    baskets = [rng.sample(range(12), rng.choice([1, 2, 3, 11])) for _ in range(40)]
+    lines = [(dt.date(2025, 1, 1) + dt.timedelta(b), 1, i, 1.0) for b, items in enumerate(baskets) for i in [*items, items[0]]] + [(dt.date(2025, 1, 1), 1, 99, 0.0)]
+    got = products.products_sold_together(spark.createDataFrame(lines, "DateNo date, StoreNo long, IDX long, Sales double"), one_in=8, block=block)
+    held = Counter(i for items in baskets for i in items)
+    together = Counter(pair for items in baskets for pair in itertools.combinations(sorted(items), 2))
+    want = {(a, b, n, held[a], held[b], round(n * 40 / (held[a] * held[b]), 9)) for (a, b), n in together.items() if n >= 5}
+    assert {(*tuple(r)[:5], round(r.lift, 9)) for r in got.collect()} == want
