@@ -20,7 +20,8 @@ from shelfcast.operators import split as split_ops
 from shelfcast.operators import quality as quality_ops
 from shelfcast.operators import promotions as promotion_ops
 from shelfcast.operators import reports
-from shelfcast.plans import cleaning, forecast, merge, quality, resume, saved_model, scaling, updates, weekly_forecast
+from shelfcast.plans import (cleaning, forecast, level_forecast, merge, quality, resume, safety_stock, saved_model, scaling,
+                             updates, weekly_forecast)
 from shelfcast.plans import sanitize as sanitize_plan
 from shelfcast.session import output_dir, run_dir
 from shelfcast.sources import deliveries, planogram
@@ -372,6 +373,17 @@ def next_weeks_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     return weekly_forecast.write_forecast(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "next_weeks_forecast"))
 
 
+def safety_stock_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Units per store, product and coming week that cover demand in nine weeks out of ten."""
+    return safety_stock.write_levels(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "safety_stock_levels"))
+
+
+def forecast_by_level(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Expected units of the chain, its stores and its categories in the coming weeks, which add up."""
+    clean = cleaning.cleaned(_raw(spark, data_dir))
+    return level_forecast.write_forecast(spark, clean.sales, clean.products, out_dir or output_dir(spark, "forecast_by_level"))
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the all-store model, then load it and score the later days in a call of its own.
 
