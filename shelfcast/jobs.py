@@ -33,6 +33,13 @@ def _raw(spark: SparkSession, data_dir: str) -> cleaning.RawFeeds:
     return cleaning.RawFeeds.from_tables(Tables(spark, data_dir))
 
 
+def _raw_once(spark: SparkSession, data_dir: str, out_dir: str) -> cleaning.RawFeeds:
+    """The raw feeds, with the price list's text parsed once and stored, for jobs that read it several times."""
+    raw = _raw(spark, data_dir)
+    raw.prices = read_back(spark, write_parquet(raw.prices, f"{out_dir}/planogram"))
+    return raw
+
+
 # ---- price list -----------------------------------------------------------------
 
 def repair_delimiter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +80,9 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_one(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None) -> DataFrame:
-    return cleaning.write_one(spark, _raw(spark, data_dir), feed, out_dir or output_dir(spark, f"clean_{feed}"))
+    out = out_dir or output_dir(spark, f"clean_{feed}")
+    raw = _raw_once(spark, data_dir, out) if feed == "planogram" else _raw(spark, data_dir)
+    return cleaning.write_one(spark, raw, feed, out)
 
 
 def clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,7 +113,8 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All five feeds cleaned in one run; the per-feed count report."""
-    _, report = cleaning.write_clean_feeds(spark, _raw(spark, data_dir), out_dir or output_dir(spark, "clean_feeds"))
+    out = out_dir or output_dir(spark, "clean_feeds")
+    _, report = cleaning.write_clean_feeds(spark, _raw_once(spark, data_dir, out), out)
     return report
 
 
@@ -416,6 +426,7 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product mean forecast scored on the chronological test split."""
     rows = features_ops.prepare_features(_sanitized(spark, data_dir, "mean_baseline_metrics"))
+    rows = read_back(spark, write_parquet(rows, f"{output_dir(spark, 'mean_baseline_metrics')}/features"))
     split = split_ops.time_split(rows)
     return metrics_ops.error_metrics(forecast.mean_baseline(split))
 

@@ -1,7 +1,7 @@
 """Cleaning: required-value tests, their rejects, and the allow-list filters.
 
-A value is missing when it is null, NaN (for floating columns), or, for a raw
-day text, unreadable. Cleaning never changes the values of the rows it keeps.
+A value is missing when it is null, an unreadable raw day text, or, for units and
+price-list prices, NaN. Cleaning never changes the values of the rows it keeps.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ OUT_OF_STOCK_REQUIRED = ("StoreNo", "IDX", "DateNo")
 PLANOGRAM_REQUIRED = ("source_stock_date", "location_id", "product_id", "stock_price_net")
 PROMOTIONS_REQUIRED = ("ID", "ID_Promo", "TypeExtention", "IDX", "SellingPrice", "SellingPricePromoEs",
                        "discount_percent", "MechanismType", "MechanismSubtype", "DateStart", "DateEnd")
+# Columns in which NaN stands for a missing value.
+NAN_IS_MISSING = ("Sales", "stock_price_net")
 # Columns holding days, possibly as raw text.
 DATE_COLUMNS = ("DateNo", "DateStart", "DateEnd", "source_stock_date", "dateno")
 
@@ -34,10 +36,10 @@ def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFra
 
 
 def is_missing(df: DataFrame, column: str) -> Column:
-    """Null, NaN in a floating column, or an unreadable day in a raw day column."""
+    """Null, NaN in a column of ``NAN_IS_MISSING``, or an unreadable day in a raw day column."""
     dtype = df.schema[column].dataType
     col = F.col(column)
-    if isinstance(dtype, (DoubleType, FloatType)):
+    if column in NAN_IS_MISSING and isinstance(dtype, (DoubleType, FloatType)):
         return col.isNull() | F.isnan(col)
     if column in DATE_COLUMNS and isinstance(dtype, StringType):
         return parse_raw_date(col).isNull()

@@ -2,7 +2,8 @@
 
 Every profile is one aggregation pass (plus, for the histogram and density, a
 first pass for the range, and for exact quartiles a pass over value counts); results
-are small tables, never collected rows.
+are small tables, never collected rows. To get all profiles of one table, count its values
+once (``value_counts``) and derive the profiles from the counts.
 """
 
 from __future__ import annotations
@@ -61,6 +62,43 @@ def _measure(df: DataFrame, c: str) -> tuple[Column, bool]:
     return F.nanvl(col, F.lit(None).cast("double")), False
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """How often each value occurs in each column: (column, x, n), from one pass over the table.
+
+    ``x`` is null for missing values. Of columns that ``describe`` leaves out, only missing (null)
+    and present values (0) are told apart.
+    """
+    def x(c: str) -> Column:
+        return _measure(df, c)[0] if c in DESCRIBE_COLUMNS else F.when(~_missing(df, c), 0.0)
+
+    cells = [F.struct(F.lit(c).alias("column"), x(c).alias("x")) for c in df.columns]
+    return _explode_structs(df, cells).groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
+
+
+def counted_nulls(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """``null_counts`` of ``df`` from its ``value_counts``, in column order."""
+    nulls = counts.groupBy("column").agg(F.coalesce(F.sum(F.when(F.col("x").isNull(), F.col("n"))), F.lit(0)).alias("nulls"))
+    columns = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "position int, column string")
+    return columns.join(nulls, "column", "left").orderBy("position").select("column", F.coalesce("nulls", F.lit(0)).alias("nulls"))
+
+
+def counted_statistics(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """``describe`` of ``df`` from its ``value_counts``."""
+    present = [c for c in DESCRIBE_COLUMNS if c in df.columns]
+    measured = counts.where(F.col("column").isin(present) & F.col("x").isNotNull())
+    ends = measured.groupBy("column").agg(F.min("x").alias("min"), F.max("x").alias("max"))  # one row per column
+    above = F.col("x") - F.col("min")  # sums over the least value keep a constant column's deviation at 0
+    count, total = F.sum("n"), F.sum(F.col("n") * above)
+    spread = F.greatest(F.sum(F.col("n") * above * above) - total * total / count, F.lit(0.0))
+    dates = [c for c in present if _measure(df, c)[1]]
+    stats = measured.join(F.broadcast(ends), "column").groupBy("column").agg(
+        count.alias("count"), (F.max("min") + total / count).alias("mean"), F.when(count > 1, F.sqrt(spread / (count - 1))).alias("std"),
+        F.max("min").alias("min"), F.max("max").alias("max")).withColumn("std", F.when(~F.col("column").isin(dates), F.col("std")))
+    every = df.sparkSession.createDataFrame([(c,) for c in present], "column string")
+    return every.join(stats, "column", "left").join(quartiles_of(measured), "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
 def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column``, q25, q50 and q75, interpolated linearly at position p(count - 1) of the sorted values.
 
@@ -68,9 +106,13 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     added to the totals of the ranges before it, places every value, so no task holds a whole
     column. The ranges are checkpointed, as a repeated sampling could draw them differently.
     """
-    spark = df.sparkSession
     cells = [F.struct(F.lit(c).alias("column"), _measure(df, c)[0].alias("x")) for c in columns]
-    counts = _explode_structs(df, cells).where("x IS NOT NULL").groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
+    return quartiles_of(_explode_structs(df, cells).where("x IS NOT NULL").groupBy("column", "x").agg(F.count(F.lit(1)).alias("n")))
+
+
+def quartiles_of(counts: DataFrame) -> DataFrame:
+    """``exact_quartiles`` from counted values (column, x, n)."""
+    spark = counts.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = counts.repartitionByRange(ranges, "column", "x").withColumn("range", F.spark_partition_id()).checkpoint()
 
@@ -131,13 +173,20 @@ def _range(df: DataFrame, column: str):
                   F.stddev_samp(x).alias("s")).first()
 
 
-def histogram(spark: SparkSession, df: DataFrame, column: str = "Sales", bins: int = 20) -> DataFrame:
+def counted_range(statistics: DataFrame, column: str = "Sales"):
+    """What ``histogram`` and ``density`` need to know of a column, from its row of statistics."""
+    return statistics.where(F.col("column") == column).select(
+        F.col("count").alias("n"), F.col("min").alias("lo"), F.col("max").alias("hi"), F.col("std").alias("s")).first()
+
+
+def histogram(spark: SparkSession, df: DataFrame, column: str = "Sales", bins: int = 20, stats=None, weight: str | None = None) -> DataFrame:
     """Counts in ``bins`` equal-width bins from min to max, the last bin closed, empty bins included.
 
     A constant column uses bins from value - 0.5 to value + 0.5. The range (two
-    numbers) is computed first and used as literals in the counting pass.
+    numbers) is computed first and used as literals in the counting pass. With ``stats`` (see
+    ``counted_range``) it is known, and each row of ``df`` may stand for ``weight`` values.
     """
-    stats = _range(df, column)
+    stats = stats or _range(df, column)
     lo, hi = stats["lo"], stats["hi"]
     x = F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double"))
     if lo is None:
@@ -149,7 +198,7 @@ def histogram(spark: SparkSession, df: DataFrame, column: str = "Sales", bins: i
     else:
         start, width = lo - 0.5, 1.0 / bins
         bin_of = F.lit(bins // 2).cast("int")
-    counts = df.where(x.isNotNull()).groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = df.where(x.isNotNull()).groupBy(bin_of.alias("bin")).agg(F.sum(weight or F.lit(1)).alias("count"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     out = grid.join(F.broadcast(counts), "bin", "left")
     if start is None:
@@ -165,23 +214,24 @@ def histogram(spark: SparkSession, df: DataFrame, column: str = "Sales", bins: i
 
 
 def density(spark: SparkSession, df: DataFrame, column: str = "Sales", points: int = 200,
-            bins: int = 20) -> DataFrame:
+            bins: int = 20, stats=None, weight: str | None = None) -> DataFrame:
     """Gaussian kernel density at ``points`` grid points from min to max, and scaled to bin counts.
 
     Bandwidth is the sample std times n^(-1/5). Values are first counted per
     distinct value; then one aggregation sums every grid point's kernel over
     those counts (one sum per grid point), so no value-by-point pairs are formed.
-    No rows when the std is 0 or there are fewer than two values.
+    No rows when the std is 0 or there are fewer than two values. ``stats`` and ``weight``
+    are those of ``histogram``.
     """
     schema = "point int, x double, density double, scaled double"
-    stats = _range(df, column)
+    stats = stats or _range(df, column)
     n, lo, hi, s = stats["n"], stats["lo"], stats["hi"], stats["s"]
     if n is None or n < 2 or s is None or s == 0 or hi == lo:
         return spark.createDataFrame([], schema)
     h = s * n ** (-1.0 / 5.0)
     grid = [lo + k * (hi - lo) / (points - 1) for k in range(points)]
     x = F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double"))
-    values = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
+    values = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.sum(weight or F.lit(1)).alias("w"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     sums = [F.sum(F.col("w") * F.exp(-0.5 * F.pow((F.lit(g) - F.col("v")) / F.lit(h), 2))).alias(f"k{k}")
             for k, g in enumerate(grid)]

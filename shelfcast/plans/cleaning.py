@@ -1,10 +1,9 @@
 """Cleaning of the five feeds, with one reject output per feed and a count report.
 
 Each feed is one scan -> required-value test -> allow-list semi-join -> write
-plan; its rejects are a second narrow plan over the same scan. Counts come from
-Spark aggregations (input rows and rejects in one pass over the input, kept rows
-from the written table), never from task-side counters, so they stay exact when
-tasks are retried.
+plan; its rejects are a second narrow plan over the same scan. Rejected and kept rows
+are counted in the written tables, never by task-side counters, so the counts stay
+exact when tasks are retried.
 """
 
 from __future__ import annotations
@@ -112,15 +111,10 @@ def write_clean_feeds(spark: SparkSession, raw: RawFeeds, out_dir: str,
     written: dict[str, DataFrame] = {}
     report = []
     for feed in feeds:
-        kept_path = write_parquet(getattr(plans, feed), f"{out_dir}/clean/{feed}")
-        write_parquet(reject_plans[feed], f"{out_dir}/rejects/{feed}")
-        written[feed] = read_back(spark, kept_path)
-        # Input rows and rejects from one pass over the input; kept rows from the written table.
-        source = sources[feed]
-        counts = source.agg(F.count(F.lit(1)).alias("rows_in"),
-                            F.count_if(clean.any_missing(source, required_columns(feed))).alias("rejected")).first()
-        rows_in, rejected = int(counts["rows_in"]), int(counts["rejected"])
-        kept = written[feed].count()
+        written[feed] = read_back(spark, write_parquet(getattr(plans, feed), f"{out_dir}/clean/{feed}"))
+        rejected = read_back(spark, write_parquet(reject_plans[feed], f"{out_dir}/rejects/{feed}")).count()
+        # Counts of stored tables come from their files' footers.
+        rows_in, kept = sources[feed].count(), written[feed].count()
         report.append((feed, rows_in, rejected, rows_in - rejected - kept, kept))
     report_df = spark.createDataFrame(
         report, "feed string, rows_in bigint, rejected bigint, filtered bigint, kept bigint")
@@ -150,8 +144,7 @@ _OOS_REJECT = "StoreNo IS NULL OR IDX IS NULL OR day IS NULL"
 _PLANOGRAM_REJECT = ("source_stock_date IS NULL OR location_id IS NULL OR product_id IS NULL "
                      "OR stock_price_net IS NULL OR isnan(stock_price_net)")
 _PROMOTIONS_REJECT = ("ID IS NULL OR ID_Promo IS NULL OR TypeExtention IS NULL OR IDX IS NULL "
-                      "OR SellingPrice IS NULL OR isnan(SellingPrice) OR SellingPricePromoEs IS NULL "
-                      "OR isnan(SellingPricePromoEs) OR discount_percent IS NULL OR isnan(discount_percent) "
+                      "OR SellingPrice IS NULL OR SellingPricePromoEs IS NULL OR discount_percent IS NULL "
                       "OR MechanismType IS NULL OR MechanismSubtype IS NULL OR DateStart IS NULL OR DateEnd IS NULL")
 CLEANED_FEEDS_SQL = f"""{PLANOGRAM_LINES_SQL},
 allowed AS (SELECT DISTINCT IDX FROM chosen_products WHERE IDX IS NOT NULL),

@@ -28,10 +28,15 @@ def write_sanitized(spark: SparkSession, merged: DataFrame, out_dir: str, with_p
     null counts and statistics as CSV and the Sales histogram and density tables."""
     table = read_back(spark, write_parquet(sanitize(merged), f"{out_dir}/sanitized_sales"))
     if with_profile:
-        write_csv(profile.null_counts(table), f"{out_dir}/profile/null_counts")
-        write_csv(statistics_by_name(profile.describe(table)), f"{out_dir}/profile/statistics")
-        write_parquet(profile.histogram(spark, table), f"{out_dir}/profile/sales_histogram")
-        write_parquet(profile.density(spark, table), f"{out_dir}/profile/sales_density")
+        # One pass over the table; all profiles come from the counts of its values.
+        counts = read_back(spark, write_parquet(profile.value_counts(table), f"{out_dir}/profile/value_counts"))
+        statistics = read_back(spark, write_parquet(profile.counted_statistics(table, counts), f"{out_dir}/profile/column_statistics"))
+        units = counts.where("column = 'Sales'").select(F.col("x").alias("Sales"), "n")
+        known = profile.counted_range(statistics)
+        write_csv(profile.counted_nulls(table, counts), f"{out_dir}/profile/null_counts")
+        write_csv(statistics_by_name(statistics), f"{out_dir}/profile/statistics")
+        write_parquet(profile.histogram(spark, units, stats=known, weight="n"), f"{out_dir}/profile/sales_histogram")
+        write_parquet(profile.density(spark, units, stats=known, weight="n"), f"{out_dir}/profile/sales_density")
     return table
 
 

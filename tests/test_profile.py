@@ -5,13 +5,16 @@ from __future__ import annotations
 import pytest
 
 from shelfcast import jobs
+from shelfcast.operators import profile
 from shelfcast.operators.metrics import error_metrics
 from shelfcast.operators.profile import describe
 from shelfcast.operators.quality import price_coverage
 from shelfcast.plans import quality, sanitize, scaling
-from shelfcast.sources import planogram
 from shelfcast.functions.dates import day_sql
-from tests.compare import assert_same
+from shelfcast.session import run_dir
+from shelfcast.sources import planogram
+from shelfcast.sources.versions import read_current
+from tests.compare import assert_same, normalize
 
 PARSE_DATES_SQL = f"SELECT DateNo AS raw, {day_sql('DateNo')} AS date, count(*) AS rows FROM store_sales GROUP BY DateNo"
 
@@ -71,3 +74,21 @@ def test_a_sale_with_several_prices_counts_once(spark):
                        "CAST(id AS double) AS stock_price_net FROM range(3)")
     row = price_coverage(sales, prices).first()
     assert (row["sales_rows"], row["priced_rows"], row["coverage"]) == (2, 1, 0.5)
+
+
+def test_profiles_from_counted_values_equal_direct_ones(spark, odd_dir):
+    out = run_dir(spark, "profile_test")
+    table = jobs.sanitized_sales(spark, odd_dir, out)
+    counts = profile.value_counts(table)
+    direct = profile.describe(table)
+    assert normalize(map(tuple, profile.counted_statistics(table, counts).collect())) == normalize(map(tuple, direct.collect()))
+    assert [tuple(r) for r in profile.counted_nulls(table, counts).collect()] == [tuple(r) for r in profile.null_counts(table).collect()]
+    for name in ("histogram", "density"):
+        written = read_current(spark, f"{out}/profile/sales_{name}")
+        assert normalize(map(tuple, written.collect())) == normalize(map(tuple, getattr(profile, name)(spark, table).collect()))
+
+
+def test_a_constant_column_does_not_deviate(spark):
+    table = spark.createDataFrame([(0.1, None)] * 3 + [(None, None)], "Sales double, SalesValue double")
+    got = {r["column"]: r for r in profile.counted_statistics(table, profile.value_counts(table)).collect()}
+    assert tuple(got["Sales"])[1:] == (3, 0.1, 0.0, 0.1, 0.1, 0.1, 0.1, 0.1) and tuple(got["SalesValue"])[1:] == (0, *[None] * 7)
