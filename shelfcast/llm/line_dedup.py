@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.storage import written
 
 BLANKS = " \t\n\x0b\x0c\r"
+BUCKETS = 1 << 20
 
 
 def line_keys(lines: Column, min_chars: int) -> Column:
@@ -56,10 +57,14 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .groupBy("id", "text_hash").agg(F.collect_set("pos").alias("lost")))
     losses = written(losses, "lost_lines")
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
-                       F.xxhash64(text_col).alias("text_hash")).alias("d")
-    joined = rows.join(losses.alias("l"), F.col("d.id").eqNullSafe(F.col("l.id"))
-                       & (F.col("d.text_hash") == F.col("l.text_hash")), "left")
+    # Texts that lose nothing stay where they are: only those that share a hash bucket with a loss are shuffled.
+    bucket = F.pmod(F.xxhash64("id", "text_hash"), F.lit(BUCKETS)).alias("bucket")
+    touched = F.broadcast(losses.select(bucket).distinct())  # no more than BUCKETS numbers
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    rows = rows.select("*", bucket)
+    losing = rows.join(touched, "bucket", "left_semi").alias("d").join(
+        losses.alias("l"), F.col("d.id").eqNullSafe(F.col("l.id")) & (F.col("d.text_hash") == F.col("l.text_hash")), "left").select("row", "lost")
+    joined = losing.unionByName(rows.join(touched, "bucket", "left_anti").select("row", F.lit(None).cast("array<int>").alias("lost")))
     text = F.col("row")[text_col]
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("lost"))
