@@ -15,7 +15,7 @@ from shelfcast.operators.ranking import line_counts, top_products_per_store as r
 from shelfcast.operators.ranking import top_stores as rank_stores
 from shelfcast.operators import features as features_ops
 from shelfcast.operators import metrics as metrics_ops
-from shelfcast.operators import products, profile
+from shelfcast.operators import history, products, profile
 from shelfcast.operators import split as split_ops
 from shelfcast.operators import quality as quality_ops
 from shelfcast.operators import promotions as promotion_ops
@@ -333,6 +333,13 @@ def sales_with_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_with_last_price(cleaning.cleaned(raw).sales, prices)
 
 
+def daily_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per store, product and day beside what was known before that day, to train forecasts on."""
+    raw = _raw(spark, data_dir)
+    clean = cleaning.cleaned(raw)
+    return history.daily_demand_history(clean.sales, clean.out_of_stock, clean_ops.complete_prices(raw.prices, raw.chosen_products))
+
+
 # ---- features, split and forecast -------------------------------------------------------
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +390,11 @@ def next_weeks_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     return weekly_forecast.write_forecast(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "next_weeks_forecast"))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Errors that the weekly forecast would have made in the last three periods, beside those of plain means."""
+    return weekly_forecast.backtest(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "forecast_backtest"))
+
+
 def safety_stock_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Units per store, product and coming week that cover demand in nine weeks out of ten."""
     return safety_stock.write_levels(spark, _clean_sales(spark, data_dir), out_dir or output_dir(spark, "safety_stock_levels"))

@@ -89,3 +89,17 @@ pairs AS (
   FROM items a JOIN items b ON a.StoreNo = b.StoreNo AND a.DateNo = b.DateNo AND a.IDX < b.IDX GROUP BY ALL)
 SELECT IDX_a, IDX_b, together, a.baskets AS baskets_a, b.baskets AS baskets_b, CAST(together AS DOUBLE) * n / (a.baskets * b.baskets) AS lift
 FROM pairs JOIN held a ON a.IDX = IDX_a JOIN held b ON b.IDX = IDX_b, everything WHERE together * 1000 >= n"""
+
+DAILY_DEMAND_HISTORY_SQL = f"""WITH priced AS ({SALES_WITH_LAST_PRICE_SQL}),
+stock_outs AS (WITH {CLEANED_FEEDS_SQL} SELECT DISTINCT StoreNo, IDX, DateNo FROM clean_out_of_stock),
+days AS (
+  SELECT StoreNo, IDX, DateNo, sum(Sales) AS sold, CAST(count(ID) > 0 AS INTEGER) AS promo, any_value(stock_price_net) AS stock_price_net
+  FROM priced GROUP BY ALL)
+SELECT d.StoreNo, d.IDX, d.DateNo, round(sold, 4) AS units, promo, CAST(o.DateNo IS NOT NULL AS INTEGER) AS OOS, stock_price_net,
+       round(coalesce((SELECT sum(sold) FROM days b WHERE b.StoreNo = d.StoreNo AND b.IDX = d.IDX
+                       AND b.DateNo BETWEEN d.DateNo - 7 AND d.DateNo - 1), 0), 4) AS units_7,
+       round(coalesce((SELECT sum(sold) FROM days b WHERE b.StoreNo = d.StoreNo AND b.IDX = d.IDX
+                       AND b.DateNo BETWEEN d.DateNo - 28 AND d.DateNo - 1), 0), 4) AS units_28,
+       (SELECT max(DateNo) FROM days b WHERE b.StoreNo = d.StoreNo AND b.IDX = d.IDX AND b.DateNo < d.DateNo) AS last_day,
+       CAST(isodow(d.DateNo) - 1 AS INTEGER) AS dow
+FROM days d LEFT JOIN stock_outs o USING (StoreNo, IDX, DateNo)"""

@@ -18,6 +18,7 @@ from shelfcast.sources.sinks import read_back, write_parquet
 
 PAIR = ["StoreNo", "IDX"]
 HORIZON = 4  # weeks
+PAST_PERIODS = 3
 TRAINING_MONDAYS = 8
 FEATURES = ["mean", "quarter", "month", "product_mean", "product_quarter"]
 
@@ -74,13 +75,31 @@ def predict(weekly: DataFrame, first: dt.date, monday: dt.date) -> DataFrame:
 
 
 def withheld_errors(weekly: DataFrame, first: dt.date, monday: dt.date) -> DataFrame:
-    """RMSE over the weeks from ``monday`` on, forecast from those before: of the model and of plain means."""
+    """Errors over the weeks from ``monday`` on, forecast from those before: of the model and of plain means."""
     actual = F.coalesce("units", F.lit(0.0))
     scored = predict(weekly, first, monday).join(weekly, [*PAIR, "week_start"], "left")
-    return scored.agg(*[F.sqrt(F.avg(F.pow(F.col(c) - actual, F.lit(2)))).alias(name)
+    return scored.agg(F.count(F.lit(1)).alias("forecasts"), F.avg(F.col("prediction") - actual).alias("bias"),
+                      *[F.sqrt(F.avg(F.pow(F.col(c) - actual, F.lit(2)))).alias(name)
                         for c, name in (("prediction", "rmse"), ("mean", "rmse_of_means"))])
 
 
+def backtest(spark: SparkSession, sales: DataFrame, out_dir: str) -> DataFrame:
+    """How the forecast would have done in the last three periods of four weeks, trained anew for each.
+
+    One row per period with sales before it: ``first_week``, the number of ``forecasts``, their
+    ``rmse`` and ``bias`` (positive if too high), and the ``mean_rmse`` of each pair's plain mean.
+    """
+    weekly = read_back(spark, write_parquet(weekly_units(sales), f"{out_dir}/weekly_units"))
+    first, last = weekly.agg(F.min("week_start"), F.max("week_start")).first()
+    periods = [last - dt.timedelta(weeks=HORIZON * i - 1) for i in range(PAST_PERIODS, 0, -1)] if first else []
+    errors = spark.createDataFrame([], "first_week date, forecasts bigint, rmse double, bias double, mean_rmse double")
+    for monday in periods:
+        if monday > first:
+            errors = errors.union(withheld_errors(weekly, first, monday).select(
+                F.lit(monday).alias("first_week"), "forecasts", "rmse", "bias", "rmse_of_means"))
+    return read_back(spark, write_parquet(errors, f"{out_dir}/errors"))
+
+
 def write_forecast(spark: SparkSession, sales: DataFrame, out_dir: str) -> DataFrame:
     """Forecast the weeks after the latest sale; writes the weekly units, the withheld weeks' errors and the forecast.
 

@@ -33,3 +33,29 @@ def test_short_histories(spark, tmp_path):
     one_week = spark.createDataFrame([(1, 7, dt.date(2025, 1, 8), 3.0), (1, 8, dt.date(2025, 1, 8), -3.0)], SALE)
     got = wf.write_forecast(spark, one_week, f"{tmp_path}/week").where("week_start = '2025-01-13'").collect()
     assert {(r.IDX, r.prediction) for r in got} == {(7, 3.0), (8, 0.0)}
+
+
+def test_backtest_equals_forecasts_made_at_the_time(spark, small_dir, tmp_path):
+    sales = jobs.clean_sales(spark, small_dir).cache()
+    rows = wf.backtest(spark, sales, f"{tmp_path}/backtest").orderBy("first_week").collect()
+    last = sales.selectExpr("max(DateNo)").first()[0]
+    monday = last - dt.timedelta(days=last.weekday())
+    assert [r.first_week for r in rows] == [monday - dt.timedelta(weeks=w) for w in (11, 7, 3)]
+    for n, row in enumerate(rows):
+        made = wf.write_forecast(spark, sales.where(sales.DateNo < row.first_week), f"{tmp_path}/made{n}").collect()
+        end, sold = row.first_week + dt.timedelta(weeks=4), {}
+        for s in sales.where((sales.DateNo >= row.first_week) & (sales.DateNo < end)).collect():
+            key = (s.StoreNo, s.IDX, s.DateNo - dt.timedelta(days=s.DateNo.weekday()))
+            sold[key] = sold.get(key, 0.0) + s.Sales
+        # The latest earlier sale lies in the week before, so both forecast the same weeks.
+        errors = [m.prediction - sold.get((m.StoreNo, m.IDX, m.week_start), 0.0) for m in made]
+        assert row.forecasts == len(errors)
+        assert abs(row.bias - sum(errors) / len(errors)) < 1e-6
+        assert abs(row.rmse - (sum(e * e for e in errors) / len(errors)) ** 0.5) < 1e-6
+
+
+def test_backtest_of_short_histories(spark, tmp_path):
+    assert wf.backtest(spark, spark.createDataFrame([], SALE), f"{tmp_path}/none").count() == 0
+    two = spark.createDataFrame([(1, 7, dt.date(2025, 1, 8), 3.0), (1, 7, dt.date(2025, 2, 5), 1.0)], SALE)
+    got = wf.backtest(spark, two, f"{tmp_path}/two").collect()
+    assert [(r.first_week, r.forecasts, r.rmse) for r in got] == [(dt.date(2025, 1, 13), 4, (3 * 9 + 4) ** 0.5 / 2)]
