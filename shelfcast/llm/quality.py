@@ -17,14 +17,9 @@ from shelfcast.llm.storage import written
 
 WORD_BREAK = "[ \t-\r]+"
 WINDOW = 8
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper"]
-# Each measure is a share of the document; the floor is the least limit it can get, so that
-# a source in which nearly all documents have none still accepts a few.
-MEASURES = {
-    "symbols_per_word": ("n_symbols / n_words", 0.15),
-    "upper_share": ("n_upper / word_chars", 0.25),
-    "repeat_share": ("n_repeat_words / n_words", 0.25),
-}
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
+# Ordinary text always has some punctuation and some capitals, so both shares have a spread to learn from.
+MEASURES = {"marks_share": "n_marks / word_chars", "upper_share": "n_upper / word_chars"}
 
 
 def joined_runs(step: int) -> Column:
@@ -37,7 +32,7 @@ def count_text(docs: DataFrame, text: Column) -> DataFrame:
 
     ``n_repeat_words`` counts the words that lie in a run of eight words found twice or
     more in the text. The runs are compared by 64-bit hashes, built from hashes of two
-    and four words.
+    and four words. ``n_marks`` counts what is neither letter, digit nor white space.
     """
     text = F.coalesce(text, F.lit(""))
     df = docs.select(
@@ -45,8 +40,9 @@ def count_text(docs: DataFrame, text: Column) -> DataFrame:
         F.array_remove(F.split(text, WORD_BREAK), "").alias("words"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit("\\p{Lu}")).cast("long").alias("n_upper"),
+        F.regexp_count(text, F.lit("[^\\p{L}\\p{M}\\p{N}\\s]")).cast("long").alias("n_marks"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \t-\r]")).alias("lines"))
-    df = df.select("row", "n_symbols", "n_upper", F.size("words").cast("long").alias("n_words"),
+    df = df.select("row", "n_symbols", "n_upper", "n_marks", F.size("words").cast("long").alias("n_words"),
                    F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                    F.transform("words", lambda word: F.xxhash64(word)).alias("runs"))
@@ -76,43 +72,45 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def adaptive_limits(counts: DataFrame, prior_docs: int = 200, spread: float = 6.0, slack: float = 1.5) -> DataFrame:
+def adaptive_limits(counts: DataFrame, prior_docs: int = 200, spread: float = 8.0, slack: float = 1.5) -> DataFrame:
     """The highest accepted value of each measure per ``lang`` and ``source``.
 
     ``counts`` has the counts of documents that pass the base rules. A limit is the median
-    plus ``spread`` times the distance from the lower quartile to the median, so that bad
-    documents don't lift it as long as they are fewer than half. A source's quartiles are averaged
+    plus ``spread`` times the distance from the lowest tenth to the median, so that bad
+    documents don't lift it as long as they are fewer than half. A source's quantiles are averaged
     with those of its language, which weigh as much as ``prior_docs`` documents, and a language's with
-    those of the corpus. No limit is above ``slack`` times that of the language or of the corpus, so
+    those of the corpus. A source's distance is never below its language's, since many copies of one
+    text would narrow it. No limit is above ``slack`` times that of the language or of the corpus, so
     that a source of mostly bad documents can't accept itself, however large it is.
     """
     sketches = counts.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(m)).alias(name) for name, (m, _) in MEASURES.items()])
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(m)).alias(name) for name, m in MEASURES.items()])
     sketches = written(sketches, "quality_sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
-    quartiles = F.struct(*[F.array(*[F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.5)]).alias(name)
+    quantiles = F.struct(*[F.array(*[F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.1, 0.5)]).alias(name)
                            for name in MEASURES])
 
     def averaged(own: str, n: str, wider: str) -> Column:
         return F.struct(*[F.zip_with(F.col(own)[name], F.col(wider)[name], lambda a, b: (a * F.col(n) + b * prior_docs) / (F.col(n) + prior_docs))
                           .alias(name) for name in MEASURES])
 
-    def limit(of: str, name: str) -> Column:
-        low, middle = F.col(of)[name][0], F.col(of)[name][1]
-        return F.greatest(F.lit(MEASURES[name][1]), middle + spread * (middle - low))
+    def limit(of: str, name: str, wider: str) -> Column:
+        distances = [F.col(group)[name][1] - F.col(group)[name][0] for group in (of, wider)]
+        return F.col(of)[name][1] + spread * F.greatest(*distances)
 
-    own = sketches.select("lang", "source", F.col("n").alias("own_n"), quartiles.alias("own"))
-    by_lang = sketches.groupBy("lang").agg(*merged).select(F.col("lang").alias("key"), F.col("n").alias("lang_n"), quartiles.alias("of_lang"))
-    everywhere = sketches.agg(*merged).where("n > 0").select(quartiles.alias("of_all"))
+    own = sketches.select("lang", "source", F.col("n").alias("own_n"), quantiles.alias("own"))
+    by_lang = sketches.groupBy("lang").agg(*merged).select(F.col("lang").alias("key"), F.col("n").alias("lang_n"), quantiles.alias("of_lang"))
+    everywhere = sketches.agg(*merged).where("n > 0").select(quantiles.alias("of_all"))
     joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("key"))).join(F.broadcast(everywhere))
     joined = joined.withColumn("of_lang", averaged("of_lang", "lang_n", "of_all")).withColumn("own", averaged("own", "own_n", "of_lang"))
-    most = [F.least(limit("own", name), slack * limit("of_lang", name), slack * limit("of_all", name)).alias(name) for name in MEASURES]
+    most = [F.least(limit("own", name, "of_lang"), slack * limit("of_lang", name, "of_all"), slack * limit("of_all", name, "of_all")).alias(name)
+            for name in MEASURES]
     return joined.select("lang", "source", F.struct(*most).alias("most"))
 
 
 def passes(most: str) -> Column:
     """Whether the base rules hold and no measure is above its limit in the struct ``most``."""
-    within = functools.reduce(lambda a, b: a & b, [F.expr(m) <= F.col(most)[name] for name, (m, _) in MEASURES.items()])
+    within = functools.reduce(lambda a, b: a & b, [F.expr(m) <= F.col(most)[name] for name, m in MEASURES.items()])
     return F.when(base_failed(), False).otherwise(within)
 
 

@@ -16,7 +16,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"w{i}" for i in range(300))
 SHARED = "this line of forty characters is in many documents"
 # Invented texts: null, empty, blank, short, repetitive, long, near copies and shared lines.
-TEXTS = [None, "", " \n\t", "one two", "one two", "na " * 60, LONG, LONG, LONG.replace("w150 ", "other "), "x" * 30000,
+TEXTS = [None, "", " \n\t", "one two", "one two", "na " * 60, LONG, LONG, LONG.replace("w150 ", "other "), "x" * 30000, "a # b | c\n\na # b | c\nd & <e> 5 %",
          *[f"{SHARED.upper() if i % 2 else '  ' + SHARED}\nown words of document {i} " + " ".join(f"{i}v{k}" for k in range(30)) for i in range(6)]]
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, size long, ROW_ID int"
 
@@ -36,33 +36,51 @@ def test_quality_counts_and_odd_rows(docs):
         runs = Counter(tuple(words[k:k + 8]) for k in range(len(words) - 7))
         repeated = {k + j for k in range(len(words) - 7) if runs[tuple(words[k:k + 8])] > 1 for j in range(8)}
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words, got[i].base_failed) == \
             (len(words), sum(map(len, words)), len(repeated), failed)
+        assert (got[i].n_symbols, got[i].n_dup_lines) == (len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
         assert not (failed and got[i].kept)
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
 
-def test_quality_limits_do_not_jump_with_the_size_of_a_source(spark):
-    # Invented counts: a large clean source, one of mostly junk, and one with some more symbols than others.
-    def symbol_limits(n):
-        shares = [("clean", k % 100) for k in range(3000)] + [("junk", 100 + 37 * k % 800) for k in range(n)] + [("rich", 150 + k % 50) for k in range(n)]
-        rows = [("en", source, 1000, 5000, symbols, 0, 100) for source, symbols in shares]
-        counts = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, n_repeat_words long, n_upper long")
-        return {r.source: r.most.symbols_per_word for r in quality.adaptive_limits(counts).collect()}
+def test_quality_limits_follow_the_source_but_not_its_size(spark):
+    # Invented counts: a large clean source, one of mostly junk, and one with more punctuation than others.
+    def limits(n):
+        shares = [("clean", 120 + k % 60) for k in range(3000)] + [("junk", 600 + 37 * k % 1500) for k in range(n)] + [("rich", 200 + k % 80) for k in range(n)]
+        rows = [("en", source, 5000, marks, 100 + k % 40) for k, (source, marks) in enumerate(shares)]
+        counts = spark.createDataFrame(rows, "lang string, source string, word_chars long, n_marks long, n_upper long")
+        return {r.source: r.most.marks_share for r in quality.adaptive_limits(counts).collect()}
 
-    small, large = symbol_limits(190), symbol_limits(210)
-    assert all(abs(small[source] - large[source]) < 0.03 for source in small)
-    assert large["junk"] < 0.36 and large["rich"] >= 0.2
+    small, large = limits(190), limits(210)
+    assert all(abs(small[source] - large[source]) < 0.006 for source in small)
+    assert 180 / 5000 < large["clean"] < large["rich"]
+    assert large["junk"] < 600 / 5000 and large["rich"] > 280 / 5000
+
+
+def test_copies_do_not_narrow_the_limits_of_their_source(spark):
+    # Invented counts: 45 % of a source are copies of one text.
+    rows = [("en", source, 5000, 150 if copied and k % 100 < 45 else 120 + k % 61, 100) for source, copied in (("a", 1), ("b", 0)) for k in range(2000)]
+    counts = spark.createDataFrame(rows, "lang string, source string, word_chars long, n_marks long, n_upper long")
+    assert min(r.most.marks_share for r in quality.adaptive_limits(counts).collect()) > 180 / 5000
+
+
+def test_quality_verdicts_against_labels(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    judged = quality.judge(spark.read.parquet(f"{folder}/documents.parquet")).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    bad_kept, good_lost = judged.selectExpr("count_if(quality = 0 AND kept)", "count_if(quality = 1 AND NOT kept AND NOT base_failed)").first()
+    print(bad_kept, good_lost)
+    assert bad_kept <= 10 and good_lost <= 5
 
 
 def test_shared_lines_stay_in_the_last_document(docs):
     result = line_dedup.drop_shared_lines(docs)
     got = {r.doc_id: r for r in result.collect()}
-    assert {i for i, r in got.items() if r.n_dropped} == set(range(10, 15))
-    assert got[15].text == TEXTS[15] and got[0].text is None and got[0].n_lines == 1
-    assert got[10].text == TEXTS[10].split("\n")[1]
+    assert {i for i, r in got.items() if r.n_dropped} == set(range(11, 16))
+    assert got[16].text == TEXTS[16] and got[0].text is None and got[0].n_lines == 1
+    assert got[11].text == TEXTS[11].split("\n")[1]
     assert "ROW_ID" in result.columns
 
 
