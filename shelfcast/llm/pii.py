@@ -52,6 +52,12 @@ DISGUISE = re.compile(
     rf"|(?P<odd>{ODD})", re.IGNORECASE)
 BARE = re.compile(BARE_ADDRESS, re.IGNORECASE)
 WORDS_IN_ADDRESS = re.compile(r" (at|dot) ", re.IGNORECASE)
+# "look at example.com" is no address. A bare " at " before a plain domain needs a name with a digit or a mark
+# before it, or one of these words (English, German, French, Spanish) before a name that is no pronoun.
+CONTACT = re.compile(r"\b(?:write(?: to)?|e-?mails?(?: to| is)?|mail(?: to)?|contact|reach|address(?: is)?|schreib(?:en)?(?: an)?|kontakt"
+                     r"|adresse|courriel|écrire à|correo|escribir a)[\s:]+$", re.IGNORECASE)
+PRONOUN = re.compile(r"(?:me|us|him|her|them|it|you|uns|mich|nous|moi|nos)$", re.IGNORECASE)
+SPOKEN_IP = re.compile(r"(?<![\w.])[0-9]{1,3}(?:(?: dot |\.)[0-9]{1,3}){3}(?![\w.]*[0-9])", re.IGNORECASE)
 # Only texts with one of these can hold a disguise; Arrow searches a whole column for them. Each form that
 # rewrite() handles needs one. Arrow's \s is narrower than Python's, and so is its \w.
 SPACES = r"[\s\x0b\x1c-\x1f\x85\xa0]*"
@@ -102,6 +108,14 @@ def look(char: str) -> str:
     return plain if plain.isascii() else char
 
 
+def is_address(text: str, found: re.Match[str]) -> bool:
+    """Whether a match of ``BARE`` is an address rather than a place to look at."""
+    name, at, _ = found[0].lower().partition(" at ")
+    if not at or " dot " in found[0].lower() or re.search(r"[0-9._%+@\[({<-]", name):
+        return True
+    return not PRONOUN.match(name) and bool(CONTACT.search(text, max(0, found.start() - 40), found.start()))
+
+
 def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int, int]]]:
     """The text without disguises, where its parts begin, and each part's source.
 
@@ -109,7 +123,8 @@ def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int, int]]]:
     that became the part as a whole.
     """
     edits: list[tuple[int, int, str]] = []
-    for address in BARE.finditer(text):
+    spoken = [m for m in BARE.finditer(text) if is_address(text, m)]
+    for address in [*spoken, *SPOKEN_IP.finditer(text)]:
         edits += [(address.start() + m.start(), address.start() + m.end(), "@" if m[1].lower() == "at" else ".")
                   for m in WORDS_IN_ADDRESS.finditer(address[0])]
     for m in DISGUISE.finditer(text):

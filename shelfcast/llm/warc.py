@@ -113,6 +113,9 @@ class Bundle:
 
 
 INDEX = "page_id long, bundle string, frame_offset long, place long, length long"
+RECORD = "page_id long, url string, payload binary, payload_digest string, payload_bytes long, record_type string, refers_to long"
+RECORD_FIELDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_digest", pa.string()),
+                           ("payload_bytes", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64())])
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000) -> DataFrame:
@@ -180,13 +183,32 @@ def read_archives(index: DataFrame) -> DataFrame:
                 while start < len(data):
                     headers, http, payload, start = parse(data, start)
                     rows.append(described(headers, http, payload))
-                yield pa.RecordBatch.from_pylist(rows, schema=fields)
+                yield pa.RecordBatch.from_pylist(rows, schema=RECORD_FIELDS)
 
-    fields = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_digest", pa.string()),
-                        ("payload_bytes", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64())])
     frames = index.select("bundle").distinct().mapInArrow(list_frames, "bundle string, at long, size long, full long")
-    return frames.repartition("bundle", "at").mapInArrow(
-        read, "page_id long, url string, payload binary, payload_digest string, payload_bytes long, record_type string, refers_to long")
+    return frames.repartition("bundle", "at").mapInArrow(read, RECORD)
+
+
+def read_records(index: DataFrame) -> DataFrame:
+    """The records that the rows of ``index`` name, in the columns of ``read_archives``.
+
+    Give it the index rows of the pages you want: only their frames are read, each once and
+    no further than its last wanted record. Repeated rows give repeated records.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for uri, at, records in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                store, path = fs.FileSystem.from_uri(uri)
+                with store.open_input_file(path) as file:
+                    file.seek(at)
+                    data = zstandard.ZstdDecompressor().stream_reader(file).read(max(r["place"] + r["length"] for r in records))
+                rows += [described(*parse(data, r["place"])[:3]) for r in records]
+            yield pa.RecordBatch.from_pylist(rows, schema=RECORD_FIELDS)
+
+    # A frame holds about a megabyte, so its index rows are few.
+    frames = index.groupBy("bundle", "frame_offset").agg(F.collect_list(F.struct("place", "length")).alias("records"))
+    return frames.mapInArrow(read, RECORD)
 
 
 def described(headers: dict[str, str], http: bytes, payload: bytes) -> dict:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -175,12 +176,44 @@ def test_each_disguise_is_found_without_others(spark):
         "write to john@example{.}com now": "write to [EMAIL] now",
         "write to john@exam\u00adple.com now": "write to [EMAIL] now",
         "call plus 49 170 1234567": "call [PHONE]",
+        "my e-mail: john at example.com": "my e-mail: [EMAIL]",
+        "ask john.smith at example.com": "ask [EMAIL]",
+        "ask john at example dot com": "ask [EMAIL]",
+        "log in to 192 dot 168 dot 1 dot 10 now": "log in to [IP] now",
         "call +49 170 one two three four five": "call [PHONE]",
     }
     got = pii.find_personal_data(spark.createDataFrame([(t,) for t in cases], "text string")).collect()
     assert {r.text: r.masked_text for r in got} == cases
 
 
+def test_prose_about_sites_stays(spark):
+    texts = ["we look at github.com", "look at mail.de", "contact us at example.com", "the meeting at example.org", "version 1 dot 2 is out"]
+    got = pii.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.masked_text for r in got] == texts
+
+
+def test_plain_spans_equal_the_patterns():
+    # Invented snippets, joined at random.
+    rng = random.Random(1)
+    bits = ["a@b.c", "@", ".", "x", "1.2.3.4", "300.1.1.1", "+49 (170) 123-4567", "4111 1111 1111 1111", "5500-0000-0000-0004", " ", "7", "-", "+", "é", "\n"]
+    email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    card, phone = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    for _ in range(5000):
+        text = "".join(rng.choices(bits, k=12))
+        want = [("email", *m.span()) for m in email.finditer(text)]
+        want += [("ip", *m.span()) for m in ip.finditer(text) if all(int(part) <= 255 for part in m[0].split("."))]
+        for kind, pattern, least, most in (("card", card, 16, 19), ("phone", phone, 8, 15)):
+            for m in pattern.finditer(text):
+                digits = re.sub("[^0-9]", "", m[0])
+                if least <= len(digits) <= most and (kind == "phone" or luhn(digits)):
+                    want.append((kind, *m.span()))
+        assert sorted(pii.plain_spans(text)) == sorted(want), text
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark, mid_dir):
     texts = spark.read.parquet(f"{mid_dir}/documents.parquet")
     held_out = language_model.score_texts(texts, F.col("doc_id") % 5 != 0).where("NOT learnt")

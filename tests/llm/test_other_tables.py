@@ -54,6 +54,25 @@ def test_archives_return_what_was_written(spark):
         assert got[page_id].payload == (None if page_id in (1, 2) else data)
 
 
+def test_every_record_is_found_by_its_index_row(spark):
+    # Invented pages, enough for several frames in a bundle.
+    pages = [(i, f"http://a.example/{i}", f"page {i} " + f"{i % 7} text " * 3000) for i in range(200)]
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2), run_dir(spark, "test_archives"))
+    assert index.select("bundle", "frame_offset").distinct().count() > 2
+    got = {r.page_id: r for r in warc.read_records(index).collect()}
+    assert {i: (r.url, bytes(r.payload).decode()) for i, r in got.items()} == {i: (url, html) for i, url, html in pages}
+    assert [r.page_id for r in warc.read_records(index.where("page_id = 150")).collect()] == [150]
+
+
+def test_empty_tables(spark):
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
+    assert neighbours.near_vectors(vectors).count() == 0
+    index = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), run_dir(spark, "test_archives"))
+    assert warc.read_archives(index).count() == warc.read_records(index).count() == 0
+    turns = "array<struct<role:string,text:string>>"
+    assert preferences.format_preferences(spark.createDataFrame([], f"id int, chosen {turns}, rejected {turns}")).count() == 0
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Made-up chat turns.
     start = [("user", "Hello"), ("assistant", "Hi"), (None, None)]
