@@ -112,9 +112,13 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         ids, grams, home_ids, home_sizes = unpacked(batches)
         order = np.argsort(grams, kind="stable")
         ids, grams = ids[order], grams[order]
-        same = grams[1:] == grams[:-1]
-        shared = np.append(same, False)[:len(grams)] | np.append(False, same)[:len(grams)]
-        ids, grams = ids[shared], grams[shared]
+        starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+        held = np.diff(starts, append=len(grams))
+        held = np.repeat(held, held)
+        ids, grams, held = ids[held > 1], grams[held > 1], held[held > 1]
+        # The top bits tell how many documents hold an n-gram, in powers of four, so that rare ones sort first.
+        level = np.minimum(np.log2(held).astype(np.int64) // 2, 15)
+        grams = (level << 59) | (grams.view(np.uint64) >> np.uint64(5)).astype(np.int64)
         yield packed(np.abs(ids) % number, ids, grams, np.abs(home_ids) % number, home_ids, home_sizes)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,14 +150,13 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows (gram, id, size) of each set's rarest n-grams: two sets that are similar enough share one of them."""
-    rows = sets.select("id", "size", F.explode(F.flatten("parts")).alias("gram"))
-    shared = written(rows.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1"), "shared_ngrams")
-    own = rows.join(shared, "gram").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("grams"))
-    # N-grams that no other set has come first in the order and only take up places.
+    """Rows (gram, id) of each set's rarest n-grams: two sets that are similar enough share one of them.
+
+    N-grams that no other document has are not in ``parts``. They come first in the order and only take up places.
+    """
     length = F.size("grams") - F.ceil(F.col("size") * percent / 100) + 1
-    own = own.select("id", "size", "grams", length.cast("int").alias("n")).where("n > 0")
-    return own.select("id", "size", F.explode(F.slice("grams", F.lit(1), F.col("n"))).alias("g")).select("g.gram", "id", "size")
+    own = sets.select("id", "size", F.sort_array(F.flatten("parts")).alias("grams")).withColumn("n", length.cast("int")).where("n > 0")
+    return own.select(F.explode(F.slice("grams", F.lit(1), F.col("n"))).alias("gram"), "id")
 
 
 def similar(queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -233,13 +236,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = live.join(firsts.select(F.col("first").alias("id")), "id").select("id", "size", "parts")
     blocks = max(1, firsts.count() // BLOCK_DOCS)
     sets = written(sets.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), "ngram_classes_sets")
-    prefixes = written(rarest(sets, percent), "rare_ngrams")
+    rare = written(rarest(sets, percent), "rare_ngrams")
 
     # First, in each group around a rare n-gram, the smallest id is compared with the others.
-    centres = written(prefixes.groupBy("gram").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").select("gram", "a"),
+    centres = written(rare.groupBy("gram").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").select("gram", "a"),
                       "ngram_centres")
+    prefixes = written(rare.join(centres, "gram"), "shared_rare_ngrams")
     block_of = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
-    queries = prefixes.join(centres, "gram").where("id <> a").select("a", block_of).distinct()
+    queries = prefixes.where("id <> a").select("a", block_of).distinct()
     links = written(similar(queries, sets, percent), "similar_pairs")
     groups = connected(links)
 
