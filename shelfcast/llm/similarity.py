@@ -94,7 +94,7 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ids = part.column(0).to_numpy()
                 grams, row = shingles(part.column(1), words)
                 sizes = np.bincount(row, minlength=len(ids))
-                yield packed(((grams >> np.uint64(33)) % np.uint64(number)).astype(np.int64), ids[row], grams,
+                yield packed((((grams >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)).astype(np.int64), ids[row], grams,
                              np.abs(ids) % number, ids, sizes)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
@@ -144,8 +144,8 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 [pa.array(home_ids[start:end]), pa.array(sizes[start:end]), pc.if_else(pa.array(live[start:end]), outer, None)],
                 names=["id", "size", "parts"])
 
-    scattered = docs.mapInArrow(scatter, schema).repartition(number, "part")
-    shared = scattered.mapInArrow(keep_shared, schema).repartition(number, "part")
+    scattered = docs.mapInArrow(scatter, schema).repartitionById(number, F.col("part"))
+    shared = scattered.mapInArrow(keep_shared, schema).repartitionById(number, F.col("part"))
     return shared.mapInArrow(gather, "id bigint, size bigint, parts array<array<bigint>>")
 
 
