@@ -52,7 +52,7 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     return written(docs.select(id_col, text_col).mapInArrow(
         build, f"rows array<bigint>, ids array<{id_type}>, starts array<int>, terms array<bigint>, ends array<int>, places array<int>"),
-        "positional_index")
+        "positional_index", large_rows=True)
 
 
 class Shard:
