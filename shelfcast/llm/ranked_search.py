@@ -75,7 +75,7 @@ def index_frequencies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.RecordBatch.from_arrays([one_list(part.column(0)), *lists, pa.array([columns[-1].tobytes()])], names=["ids", *SHARD])
 
     return written(docs.select(id_col, text_col).mapInArrow(
-        build, ", ".join([f"ids array<{id_type}>", *(f"{name} {kind}" for name, kind in SHARD.items())])), "frequency_index")
+        build, ", ".join([f"ids array<{id_type}>", *(f"{name} {kind}" for name, kind in SHARD.items())])), "frequency_index", large_rows=True)
 
 
 def share(times: np.ndarray, length: np.ndarray, documents: int, total: int) -> np.ndarray:
