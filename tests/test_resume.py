@@ -53,3 +53,13 @@ def test_every_store_equals_the_uninterrupted_build(spark, odd_dir):
     rows = jobs.merged_sales_resume_after_stop(spark, odd_dir).collect()
     assert sum(r["before_stop"] for r in rows) == len(rows) // 2
     assert all(r["rows"] == r["uninterrupted_rows"] > 0 and r["differing_rows"] == 0 for r in rows)
+
+
+def test_small_stores_share_writes_and_large_ones_do_not(spark, clean):
+    out = run_dir(spark, "resume_test")
+    table = resume.write_merged_by_store(spark, clean, out, None, None)
+    finished = resume.latest_build(spark, out)[1]
+    assert len(finished) > 1 and len(set(finished.values())) == 1
+    assert set(finished) == {r["StoreNo"] for r in table.select("StoreNo").distinct().collect()}
+    assert resume.in_batches({1: 9_000_000, 2: 5_000_000, 3: 600_000, 4: 500_000, 5: 400_000}) == [[1], [2], [3, 4], [5]]
+    assert len(resume.in_batches(dict.fromkeys(range(10_000), 50_000))) == resume.MOST_WRITES
