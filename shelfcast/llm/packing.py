@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 from shelfcast.llm.bpe import Merges, PieceEncoder, in_slices, take_runs
 from shelfcast.llm.storage import written
 
-# Words that split only between letters and marks, and whose lower case has no special rules.
-PLAIN_WORD = regex.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#]*)")
+# Of each line, letters and marks if it is a word that splits only between them, and whose lower case has no special rules.
+PLAIN_WORDS = regex.compile(r"^(?:([A-Za-zÀ-ÖØ-öø-ÿ]++)([.,;:!?*$%&#]*+)$|.*$)", regex.MULTILINE)
 
 
 class WordEncoder(PieceEncoder):
@@ -44,11 +44,13 @@ class WordEncoder(PieceEncoder):
         self.merges = Merges(json.loads(definition)["model"])
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [PLAIN_WORD.fullmatch(p) for p in pieces]
-        plain = [i for i, m in enumerate(found) if m]
-        others = [i for i, m in enumerate(found) if not m]
-        words = [w.encode() for i in plain for w in (found[i][1].lower(), found[i][2])]
-        ids, bounds = self.merges.encode(words)
+        found = PLAIN_WORDS.findall("\n".join(pieces))
+        plain = [i for i, (word, _) in enumerate(found) if word]
+        others = [i for i, (word, _) in enumerate(found) if not word]
+        # Words that differ only in capitals or in the signs after them are merged once.
+        words = [part for i in plain for part in (found[i][0].lower(), found[i][1])]
+        places = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        ids, bounds = take_runs(*self.merges.encode([w.encode() for w in places]), np.array([places[w] for w in words], np.int64))
         rest = [self.library.encode(pieces[i], add_special_tokens=False).ids for i in others]
         ids = np.r_[ids, np.array([t for r in rest for t in r], np.int64)]
         bounds = np.r_[bounds[::2], bounds[-1] + np.cumsum([len(r) for r in rest], dtype=np.int64)]
@@ -58,7 +60,7 @@ class WordEncoder(PieceEncoder):
         """Ids of all texts in a row, and each text's bounds."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        ids, ends = take_runs(*self.look_up(coded.dictionary.to_pylist()), coded.indices.to_numpy())
+        ids, ends = take_runs(*self.look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), coded.indices.to_numpy())
         return ids, ends[words.offsets.to_numpy()]
 
 

@@ -227,3 +227,15 @@ def test_empty_tables(docs, spark):
     for result in (quality.judge(none), quality.keep_good(none), line_dedup.drop_shared_lines(none), similarity.similar_groups(none),
                    bpe.encode_documents(none, path), pii.find_personal_data(none), language_model.score_texts(none, F.lit(True))):
         assert result.count() == 0
+
+
+def test_words_that_differ_in_capitals_or_signs_are_merged_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    merged, merge = [], encoder.merges.encode
+    monkeypatch.setattr(encoder.merges, "encode", lambda words: merged.extend(words) or merge(words))
+    pieces = ["Harbour", "harbour,", "HARBOUR!", "été,", "a1b", "", "K", "it's"]
+    ids, bounds = encoder.encode_pieces(pieces)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [
+        encoder.library.encode(p, add_special_tokens=False).ids for p in pieces]
+    assert len(merged) == len(set(merged)) and b"harbour" in merged
